@@ -134,19 +134,35 @@ def duplicate_key_mode(lines: DataFrame) -> DataFrame:
     return totals.select(mode.alias("key_mode"), "null_key_lines", "duplicate_lines")
 
 
-def issue_rates(lines: DataFrame, by: str, extreme_price_factor: float = 10.0) -> DataFrame:
-    """Per non-null ``by`` value: line count and the share of lines with each flag.
+FINE_KEY = [STORE, SALE_DATE, ITEM, BARCODE, DESCRIPTION]
 
-    Flags are computed over all lines, including those whose ``by`` value is
-    missing, because duplicates are found across groups.
+
+def duplicate_key_counts(
+    lines: DataFrame, by: str | None = None, extreme_price_factor: float = 10.0
+) -> DataFrame:
+    """Line and flag counts per (store, date, item, barcode, description[, by]).
+
+    Both duplicate keys are coarser than this grain, so duplicate counts under
+    either key, and the choice between them, can be derived from it. Partial
+    aggregation collapses a hot key before the shuffle.
     """
-    flagged = with_duplicate_key(with_value_flags(lines, extreme_price_factor))
-    per_key = flagged.groupBy(*_KEY_COLUMNS, by).agg(
+    keys = FINE_KEY + ([by] if by and by not in FINE_KEY else [])
+    flagged = with_value_flags(lines, extreme_price_factor)
+    return flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col(f)).alias(f) for f in _VALUE_FLAGS],
     )
+
+
+def issue_rates_from_key_counts(counts: DataFrame, by: str) -> DataFrame:
+    """Issue rates per non-null ``by`` value from fine-grained key counts.
+
+    The duplicate key in force is decided over all counted lines; lines per
+    duplicate key are a window over the (small) count rows of that key.
+    """
+    keyed = with_duplicate_key(counts)
     key_total = F.sum("n").over(Window.partitionBy(*_KEY_COLUMNS))
-    per_key = per_key.withColumn("dup_key", F.when(key_total >= 2, F.col("n")).otherwise(0))
+    per_key = keyed.withColumn("dup_key", F.when(key_total >= 2, F.col("n")).otherwise(0))
     grouped = per_key.where(F.col(by).isNotNull()).groupBy(by)
     sums = grouped.agg(
         F.sum("n").alias("rows"),
@@ -169,6 +185,17 @@ def issue_rates(lines: DataFrame, by: str, extreme_price_factor: float = 10.0) -
     )
 
 
+def issue_rates(lines: DataFrame, by: str, extreme_price_factor: float = 10.0) -> DataFrame:
+    """Per non-null ``by`` value: line count and the share of lines with each flag.
+
+    Flags are computed over all lines, including those whose ``by`` value is
+    missing, because duplicates are found across groups.
+    """
+    return issue_rates_from_key_counts(
+        duplicate_key_counts(lines, by, extreme_price_factor), by
+    )
+
+
 def rrp_dispersion(lines: DataFrame, by: str) -> DataFrame:
     """Per non-null ``by`` value: mean over items of the sample deviation of list price.
 

@@ -365,3 +365,9 @@ def reload_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         same = reloaded.exceptAll(exact).isEmpty() and exact.exceptAll(reloaded).isEmpty()
         results.append((name, count, same))
     return spark.createDataFrame(results, "table_name string, row_count bigint, same_rows boolean")
+
+
+def rejected_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files the loader refuses because of their extension, with that extension."""
+    files, _ = _export_tables(spark, tables_dir)
+    return exports.rejected_files(files)

@@ -3,11 +3,14 @@
 Output goes under the cluster's shared checkpoint folder (the session's
 ``spark.checkpoint.dir``), which every executor can reach and which survives
 the loss of any one machine. The session setting is read, never overridden.
+Only a local-mode session (one machine, as in tests and notebooks) without
+that setting gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,13 +19,21 @@ OUTPUT_SUBDIR = "tillscope-output"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir to a location all executors reach"
-        )
-    return folder
+    """The session's shared checkpoint folder.
+
+    Raises on a cluster session without one; a local-mode session without
+    one is given a new private folder, which all its executor threads share.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
+        return context.getCheckpointDir()
+    raise RuntimeError(
+        "no shared folder configured: set spark.checkpoint.dir to a location all executors reach"
+    )
 
 
 def job_output_dir(spark: SparkSession, job: str) -> str:
