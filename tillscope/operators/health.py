@@ -73,10 +73,14 @@ def uses_fallback_key(lines: DataFrame) -> Column:
 
 
 def with_duplicate_key(lines: DataFrame) -> DataFrame:
-    """Add the duplicate key as five columns, the unused parts masked to null, and key_mode."""
-    fallback = uses_fallback_key(lines)
-    return lines.select(
-        "*",
+    """Add the duplicate key as five columns, the unused parts masked to null, and key_mode.
+
+    The key choice is one scalar subquery, evaluated once into a column.
+    """
+    decided = lines.withColumn("_fallback", uses_fallback_key(lines))
+    fallback = F.col("_fallback")
+    return decided.select(
+        *lines.columns,
         F.col(STORE).alias("_k_store"),
         F.col(SALE_DATE).alias("_k_date"),
         F.when(~fallback, F.col(ITEM)).alias("_k_item"),
@@ -135,6 +139,60 @@ def duplicate_key_mode(lines: DataFrame) -> DataFrame:
 
 
 FINE_KEY = [STORE, SALE_DATE, ITEM, BARCODE, DESCRIPTION]
+_RATE_OF = {
+    "missing_rate": "missing_any",
+    "dup_rate": "dup_key",
+    "neg_qty_rate": "neg_qty",
+    "bad_rrp_rate": "bad_rrp",
+    "extreme_price_rate": "extreme_price",
+}
+
+
+def _rates_from_masked_counts(counts: DataFrame, by_column: str, by: str) -> DataFrame:
+    """Rates per group from counts per (masked duplicate key[, group]).
+
+    Lines per duplicate key are a window over the count rows of that key;
+    when the group is the store, which is part of the key, the counts are
+    already partitioned by the key and the window needs no shuffle.
+    """
+    key_total = F.sum("n").over(Window.partitionBy(*_KEY_COLUMNS))
+    per_key = counts.withColumn("dup_key", F.when(key_total >= 2, F.col("n")).otherwise(0))
+    sums = (
+        per_key.where(F.col(by_column).isNotNull())
+        .groupBy(F.col(by_column).alias(by))
+        .agg(F.sum("n").alias("rows"), *[F.sum(f).alias(f) for f in FLAG_COLUMNS])
+    )
+    return sums.select(
+        by,
+        F.col("rows").cast("bigint").alias("rows"),
+        *[
+            (F.col(flag).cast("double") / F.col("rows")).alias(rate)
+            for rate, flag in _RATE_OF.items()
+        ],
+    )
+
+
+def _masked_grouping(by: str) -> tuple[list[str], str]:
+    # The store is already the first key part, so grouping by it adds nothing.
+    if by == STORE:
+        return list(_KEY_COLUMNS), "_k_store"
+    return [*_KEY_COLUMNS, by], by
+
+
+def issue_rates(lines: DataFrame, by: str, extreme_price_factor: float = 10.0) -> DataFrame:
+    """Per non-null ``by`` value: line count and the share of lines with each flag.
+
+    Flags are computed over all lines, including those whose ``by`` value is
+    missing, because duplicates are found across groups. Lines are reduced
+    to one row per (duplicate key, group) with map-side partial aggregation
+    first, so a key held by a third of all lines collapses before the shuffle.
+    """
+    group_cols, by_column = _masked_grouping(by)
+    flagged = with_duplicate_key(with_value_flags(lines, extreme_price_factor))
+    counts = flagged.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(f)).alias(f) for f in _VALUE_FLAGS]
+    )
+    return _rates_from_masked_counts(counts, by_column, by)
 
 
 def duplicate_key_counts(
@@ -143,8 +201,8 @@ def duplicate_key_counts(
     """Line and flag counts per (store, date, item, barcode, description[, by]).
 
     Both duplicate keys are coarser than this grain, so duplicate counts under
-    either key, and the choice between them, can be derived from it. Partial
-    aggregation collapses a hot key before the shuffle.
+    either key, and the choice between them, can be derived from it later,
+    for example from a continuously maintained table.
     """
     keys = FINE_KEY + ([by] if by and by not in FINE_KEY else [])
     flagged = with_value_flags(lines, extreme_price_factor)
@@ -157,43 +215,14 @@ def duplicate_key_counts(
 def issue_rates_from_key_counts(counts: DataFrame, by: str) -> DataFrame:
     """Issue rates per non-null ``by`` value from fine-grained key counts.
 
-    The duplicate key in force is decided over all counted lines; lines per
-    duplicate key are a window over the (small) count rows of that key.
+    The duplicate key in force is decided over all counted lines.
     """
+    group_cols, by_column = _masked_grouping(by)
     keyed = with_duplicate_key(counts)
-    key_total = F.sum("n").over(Window.partitionBy(*_KEY_COLUMNS))
-    per_key = keyed.withColumn("dup_key", F.when(key_total >= 2, F.col("n")).otherwise(0))
-    grouped = per_key.where(F.col(by).isNotNull()).groupBy(by)
-    sums = grouped.agg(
-        F.sum("n").alias("rows"),
-        *[F.sum(f).alias(f) for f in FLAG_COLUMNS],
-    )
-    rate_of = {
-        "missing_rate": "missing_any",
-        "dup_rate": "dup_key",
-        "neg_qty_rate": "neg_qty",
-        "bad_rrp_rate": "bad_rrp",
-        "extreme_price_rate": "extreme_price",
-    }
-    return sums.select(
-        by,
-        F.col("rows").cast("bigint").alias("rows"),
-        *[
-            (F.col(flag).cast("double") / F.col("rows")).alias(rate)
-            for rate, flag in rate_of.items()
-        ],
-    )
-
-
-def issue_rates(lines: DataFrame, by: str, extreme_price_factor: float = 10.0) -> DataFrame:
-    """Per non-null ``by`` value: line count and the share of lines with each flag.
-
-    Flags are computed over all lines, including those whose ``by`` value is
-    missing, because duplicates are found across groups.
-    """
-    return issue_rates_from_key_counts(
-        duplicate_key_counts(lines, by, extreme_price_factor), by
+    masked = keyed.groupBy(*group_cols).agg(
+        F.sum("n").alias("n"), *[F.sum(f).alias(f) for f in _VALUE_FLAGS]
     )
+    return _rates_from_masked_counts(masked, by_column, by)
 
 
 def rrp_dispersion(lines: DataFrame, by: str) -> DataFrame:
@@ -229,9 +258,10 @@ def health_scores(rates: DataFrame, dispersion: DataFrame, by: str) -> DataFrame
             F.max("avg_rrp_std").alias("hi"),
         )
     ).scalar()
-    s = F.col("avg_rrp_std")
-    consistency = F.when(bounds["n"] <= 1, F.lit(1.0)).otherwise(
-        F.lit(1.0) - F.try_divide(s - bounds["lo"], bounds["hi"] - bounds["lo"])
+    scored = scored.withColumn("_bounds", bounds)
+    s, b = F.col("avg_rrp_std"), F.col("_bounds")
+    consistency = F.when(b["n"] <= 1, F.lit(1.0)).otherwise(
+        F.lit(1.0) - F.try_divide(s - b["lo"], b["hi"] - b["lo"])
     )
     scored = scored.select(
         "*",
