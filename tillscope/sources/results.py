@@ -23,11 +23,15 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# An unquoted empty field reads as null and a quoted empty field ("") as the
+# empty string; the null marker is set to a character that never occurs so
+# that the quoted empty string is not also read as null.
 CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    "nullValue": "\u0000",
 }
 
 
