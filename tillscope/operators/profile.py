@@ -4,17 +4,22 @@ Each statistic is a built-in aggregate evaluated in one pass with partial
 aggregation; wide results are turned into one row per column by ``unpivot`` or
 by exploding an array of structs built from a single aggregate row.
 
-Exact distinct counts and exact quantiles hold state proportional to the
-number of distinct values of a column; the ``approx`` variants use
-HyperLogLog++ and Greenwald-Khanna sketches of fixed size and are the choice
-for very large tables.
+Exact distinct counts are deduplicated by a shuffle on the value, and exact
+quantiles are selected with a distributed running count over distinct
+values, so neither gathers a column in one task; both still shuffle every
+distinct value. The ``approx`` variants use HyperLogLog++ and
+Greenwald-Khanna sketches of fixed size and are the cheaper choice for very
+large tables.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.ranking import preceding_total
 from tillscope.schema import LINE_COLUMNS, NUMERIC_COLUMNS, SALE_DATE, TEXT_COLUMNS
 
 QUANTILES = [0.05, 0.25, 0.50, 0.75, 0.95]
@@ -93,12 +98,59 @@ def profile_columns_approx(lines: DataFrame) -> DataFrame:
     return _columns_table(lines, distinct)
 
 
+def exact_quantiles(values: DataFrame, quantiles: list[float] = QUANTILES) -> DataFrame:
+    """Exact quantiles of ``value`` per ``column_name``, one array per column.
+
+    Each quantile q interpolates linearly between the order statistics at
+    ranks floor(q*(n-1)) and ceil(q*(n-1)). Values are first reduced to
+    distinct (column, value, count) rows with partial aggregation; a
+    distributed running total over (column, value) then places each distinct
+    value's rank range, and only the few rows whose range holds a target rank
+    are kept. No task holds more than one range partition of distinct values.
+    """
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+    placed = preceding_total(
+        counts, [F.col("column_name").asc(), F.col("value").asc()], F.col("_c")
+    )
+    # One row per profiled column: a size fixed by the caller's column list.
+    sizes = placed.groupBy("column_name").agg(
+        F.min("_before").alias("_start"), F.sum("_c").alias("_n")
+    )
+    ranked = placed.join(F.broadcast(sizes), "column_name").withColumn(
+        "_first", F.col("_before") - F.col("_start")
+    )
+    positions = [F.lit(q) * (F.col("_n") - 1) for q in quantiles]
+
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("_first")) & (rank < F.col("_first") + F.col("_c"))
+
+    ends = [(F.floor(p), F.ceil(p)) for p in positions]
+    wanted = ranked.where(reduce(lambda a, b: a | b, [holds(lo) | holds(hi) for lo, hi in ends]))
+    picked = wanted.groupBy("column_name").agg(
+        F.first("_n").alias("_n"),
+        *[
+            agg
+            for i, (lo, hi) in enumerate(ends)
+            for agg in (
+                F.max(F.when(holds(lo), F.col("value"))).alias(f"_lo{i}"),
+                F.max(F.when(holds(hi), F.col("value"))).alias(f"_hi{i}"),
+            )
+        ],
+    )
+    interpolated = []
+    for i, q in enumerate(quantiles):
+        position = F.lit(q) * (F.col("_n") - 1)
+        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        interpolated.append(low + (position - F.floor(position)) * (high - low))
+    return picked.select("column_name", F.array(*interpolated).alias("quantiles"))
+
+
 def _numeric_aggs(name: str, i: int, approx: bool) -> list[Column]:
     c = F.col(name)
     if approx:
         quantiles = F.percentile_approx(c, QUANTILES, QUANTILE_ACCURACY)
     else:
-        quantiles = F.percentile(c, F.array(*[F.lit(q) for q in QUANTILES]))
+        quantiles = F.lit(None).cast("array<double>")
     return [
         F.min(c).alias(f"min{i}"),
         F.max(c).alias(f"max{i}"),
@@ -127,24 +179,31 @@ def _profile_numeric(lines: DataFrame, approx: bool) -> DataFrame:
             F.col(f"sum{i}").cast("double").alias("sum"),
             F.col(f"mean{i}").alias("mean"),
             F.col(f"std{i}").alias("std"),
-        ]
-        fields += [
-            F.col(f"q{i}")[j].cast("double").alias(qn) for j, qn in enumerate(QUANTILE_NAMES)
-        ]
-        fields += [
+            F.col(f"q{i}").alias("quantiles"),
             F.when(spread, F.col(f"skew{i}")).alias("skewness"),
             F.when(spread, F.col(f"kurt{i}")).alias("kurtosis"),
             F.col(f"zeros{i}").cast("bigint").alias("zeros"),
             F.col(f"neg{i}").cast("bigint").alias("negatives"),
         ]
         structs.append(F.struct(*fields))
-    return _explode_rows(one_row, structs)
+    stats = _explode_rows(one_row, structs)
+    if not approx:
+        exact = exact_quantiles(_long_values(lines, NUMERIC_COLUMNS, "double"))
+        stats = stats.drop("quantiles").join(exact, "column_name", "left")
+    quantile_columns = [
+        F.col("quantiles")[j].cast("double").alias(qn) for j, qn in enumerate(QUANTILE_NAMES)
+    ]
+    return stats.select(
+        "column_name", "min", "max", "sum", "mean", "std", *quantile_columns,
+        "skewness", "kurtosis", "zeros", "negatives",
+    )
 
 
 def profile_numeric(lines: DataFrame) -> DataFrame:
     """Per numeric column: range, sum, mean, deviation, exact quantiles, moments, zeros, negatives.
 
-    Quantiles interpolate linearly between order statistics at rank q*(n-1);
+    Quantiles interpolate linearly between order statistics at rank q*(n-1)
+    and are found by a distributed selection (see ``exact_quantiles``);
     skewness and kurtosis (excess) use population central moments.
     """
     return _profile_numeric(lines, approx=False)
