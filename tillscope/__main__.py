@@ -17,7 +17,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tillscope.plans import jobs
-from tillscope.sources.files import load_sales
+from tillscope.sources.files import detect_format, load_sales
 
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
@@ -41,21 +41,26 @@ def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName(f"tillscope-{args.stage}").getOrCreate()
     lines = load_sales(spark, args.lines, args.format)
+    # Text and workbook exports are parsed once and kept as Parquet for all stages.
+    parsed = (args.format or detect_format(args.lines)) != "parquet"
     if args.stage == "run-all":
         written = jobs.run_all_kpis(
             spark, lines, args.out, args.focal, args.discount_threshold, args.promo_min_days,
-            args.extreme_price_factor, args.save_parquet,
+            args.extreme_price_factor, args.save_parquet, parsed,
         )
     elif args.stage == "health":
-        written = jobs.data_quality_job(spark, lines, args.out, args.extreme_price_factor, args.save_parquet)
+        written = jobs.data_quality_job(
+            spark, lines, args.out, args.extreme_price_factor, args.save_parquet, parsed
+        )
     elif args.stage == "promos":
         written = jobs.promos_job(
-            spark, lines, args.out, args.discount_threshold, args.promo_min_days, args.save_parquet
+            spark, lines, args.out, args.discount_threshold, args.promo_min_days, args.save_parquet,
+            parsed,
         )
     elif args.stage == "pricing":
-        written = jobs.pricing_job(spark, lines, args.out, args.focal, args.save_parquet)
+        written = jobs.pricing_job(spark, lines, args.out, args.focal, args.save_parquet, parsed)
     else:
-        written = jobs.profile_job(spark, lines, args.out)
+        written = jobs.profile_job(spark, lines, args.out, parsed)
     for row in written.collect():
         print(f"{row.table_name}\t{row.row_count}")
 

@@ -1,19 +1,28 @@
 """Batch jobs that compute result tables and write them.
 
-Each job loads and normalises the lines once, persists them for the stages
-that share them, writes each result table (replacing any earlier output) and
-returns one row per written table with its row count.
+Each job takes the normalised line table once and builds every stage from
+it, writes each result table (replacing any earlier output) and returns one
+row per written table with its row count.
+
+How the shared lines are held depends on where they come from. Lines read
+from Parquet are not cached: normalising them is a projection that Catalyst
+fuses into each stage's scan, and each stage reads only the columns it uses,
+which costs less than caching all fourteen columns (at scale, caching would
+spill the whole table to executor disks). Lines parsed from text or
+workbooks are written once as Parquet to ``<out_dir>/_lines`` and read back
+(``materialize_lines=True``), so parsing happens once and the stages start
+from a short, durable lineage that survives the loss of any executor.
 
 A rerun, also after a stop part way, rewrites every table of the job, so the
-folder never keeps a mix of two runs once the job has finished. Persisted
-blocks lost with an executor are recomputed from the source scan.
+folder never keeps a mix of two runs once the job has finished.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import health, pricing, profile, promotions
@@ -39,21 +48,25 @@ PROFILE_TABLES = [
 ]
 
 
+LINES_SUBDIR = "_lines"
+
+
 def _write_all(
     spark: SparkSession,
     lines: DataFrame,
     builders: dict[str, Callable[[DataFrame], DataFrame]],
     out_dir: str,
     also_parquet: bool,
+    materialize_lines: bool = False,
 ) -> DataFrame:
-    cached = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = [
-            (name, write_table(build(cached), out_dir, name, also_parquet))
-            for name, build in builders.items()
-        ]
-    finally:
-        cached.unpersist()
+    if materialize_lines:
+        staged = os.path.join(out_dir, LINES_SUBDIR)
+        lines.write.mode("overwrite").parquet(staged)
+        lines = spark.read.parquet(staged)
+    counts = [
+        (name, write_table(build(lines), out_dir, name, also_parquet))
+        for name, build in builders.items()
+    ]
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
@@ -97,9 +110,13 @@ def data_quality_job(
     out_dir: str,
     extreme_price_factor: float = 10.0,
     also_parquet: bool = False,
+    materialize_lines: bool = False,
 ) -> DataFrame:
     """Score data health by store and by supplier and write both tables."""
-    return _write_all(spark, lines, data_quality_builders(extreme_price_factor), out_dir, also_parquet)
+    return _write_all(
+        spark, lines, data_quality_builders(extreme_price_factor), out_dir, also_parquet,
+        materialize_lines,
+    )
 
 
 def promos_job(
@@ -109,9 +126,12 @@ def promos_job(
     threshold: float = 0.10,
     min_days: int = 2,
     also_parquet: bool = False,
+    materialize_lines: bool = False,
 ) -> DataFrame:
     """Detect promotions and write the promotion summary table."""
-    return _write_all(spark, lines, promo_builders(threshold, min_days), out_dir, also_parquet)
+    return _write_all(
+        spark, lines, promo_builders(threshold, min_days), out_dir, also_parquet, materialize_lines
+    )
 
 
 def pricing_job(
@@ -120,9 +140,12 @@ def pricing_job(
     out_dir: str,
     focal_pattern: str,
     also_parquet: bool = False,
+    materialize_lines: bool = False,
 ) -> DataFrame:
     """Compute the focal supplier's price index and roll-up and write both tables."""
-    return _write_all(spark, lines, pricing_builders(focal_pattern), out_dir, also_parquet)
+    return _write_all(
+        spark, lines, pricing_builders(focal_pattern), out_dir, also_parquet, materialize_lines
+    )
 
 
 def run_all_kpis(
@@ -134,6 +157,7 @@ def run_all_kpis(
     min_days: int = 2,
     extreme_price_factor: float = 10.0,
     also_parquet: bool = False,
+    materialize_lines: bool = False,
 ) -> DataFrame:
     """Write the five KPI tables: store and supplier health, promotions, price index, roll-up.
 
@@ -144,9 +168,11 @@ def run_all_kpis(
         **promo_builders(threshold, min_days),
         **pricing_builders(focal_pattern),
     }
-    return _write_all(spark, lines, builders, out_dir, also_parquet)
+    return _write_all(spark, lines, builders, out_dir, also_parquet, materialize_lines)
 
 
-def profile_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def profile_job(
+    spark: SparkSession, lines: DataFrame, out_dir: str, materialize_lines: bool = False
+) -> DataFrame:
     """Profile every column of the normalised line table and write the seven profile tables."""
-    return _write_all(spark, lines, profile_builders(), out_dir, also_parquet=False)
+    return _write_all(spark, lines, profile_builders(), out_dir, False, materialize_lines)
