@@ -12,12 +12,13 @@ one row per (store, item, day) carrying sums and counts of every measure, with
 map-side partial aggregation, so a hot store or item costs no more than any
 other. Every other table is an aggregate of that day table or of the pair
 table built from it, so no step joins back to the lines, except the per-line
-report, which needs one row per line by definition.
+report, which needs one row per line by definition. The promotion summary
+keeps all of this in one linear chain so the day table is computed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import discount_depth, is_promo_line, safe_mean, zero_if_null
@@ -214,24 +215,89 @@ def sku_attributes(lines: DataFrame) -> DataFrame:
     return lines.select(*ATTRIBUTES).distinct()
 
 
-def promo_summary_from(
-    uplift: DataFrame,
-    attributes: DataFrame,
-    coverage: DataFrame,
-    stats: DataFrame,
-    prices: DataFrame,
-) -> DataFrame:
-    """Join the pair uplift to the item-level tables on the item code.
+def _pair_summary_totals(days: DataFrame, min_days: int) -> DataFrame:
+    """Pair totals plus the pair's uplift measures and daily-price partial sums."""
+    dated = F.col(SALE_DATE).isNotNull()
+    promo, base = dated & F.col("promo"), dated & ~F.col("promo")
+    units = zero_if_null(F.col("qty_sum"))
+    day_price = safe_mean(F.col("price_sum"), F.col("price_n"))
+    pairs = days.groupBy(STORE, ITEM).agg(
+        F.count_if(promo).alias("promo_days"),
+        F.count_if(dated).alias("sale_days"),
+        zero_if_null(F.avg(F.when(base, units))).alias("baseline_units"),
+        zero_if_null(F.avg(F.when(promo, units))).alias("promo_units"),
+        F.count_if(base).alias("baseline_days_count"),
+        F.sum(F.when(base, day_price)).alias("base_price_sum"),
+        F.count(F.when(base, day_price)).alias("base_price_n"),
+        F.sum(F.when(promo, day_price)).alias("promo_price_sum"),
+        F.count(F.when(promo, day_price)).alias("promo_price_n"),
+        *[F.sum(c).alias(c) for c in ("qty_sum", "price_sum", "price_n", "rrp_sum", "rrp_n", "depth_sum", "depth_n")],
+    )
+    real_pair = F.col(STORE).isNotNull() & F.col(ITEM).isNotNull()
+    return pairs.withColumn("on_promo", real_pair & (F.col("promo_days") >= min_days))
+
+
+def _mean_of_present(*values: Column) -> Column:
+    """Unweighted mean of the non-null values among ``values``; null when all are null."""
+    total = sum((F.coalesce(v, F.lit(0.0)) for v in values), F.lit(0.0))
+    present = sum((v.isNotNull().cast("int") for v in values), F.lit(0))
+    return F.when(present > 0, total / present)
+
 
-    An item with k attribute tuples gives k rows per store. The item tables are
-    joined among themselves first (all are keyed by item code) and then to the
-    pairs; the planner broadcasts them when their measured size allows.
+def promo_summary(lines: DataFrame, threshold: float = 0.10, min_days: int = 2) -> DataFrame:
+    """The promotion result table: one row per store-item pair and item attribute tuple.
+
+    One linear chain over one scan: lines to day totals, day totals to pair
+    totals (with each pair's uplift and daily-price sums), and item-level
+    values (coverage, price statistics by pair status, baseline and promotion
+    prices) attached to every pair row by one window over the item, whose
+    partitions hold one row per store selling the item. Only the attribute
+    tuples come from a second, narrow scan, joined on the item code.
     """
-    items = stats.join(coverage, ITEM, "left").join(prices, ITEM, "left")
-    joined = uplift.join(attributes.where(F.col(ITEM).isNotNull()), ITEM, "left").join(
-        items, ITEM, "left"
+    pairs = _pair_summary_totals(day_totals(lines, threshold), min_days)
+    item = Window.partitionBy(ITEM)
+    on, off = F.col("on_promo"), ~F.col("on_promo")
+
+    def over_item(column: Column) -> Column:
+        return column.over(item)
+
+    def status_mean(status: Column, total: str, count: str) -> Column:
+        present = over_item(F.max(status.cast("int"))) > 0
+        mean = over_item(F.sum(F.when(status, F.col(total)))) / over_item(
+            F.sum(F.when(status, F.col(count)))
+        )
+        return F.when(present, mean)
+
+    real_store = F.col(STORE).isNotNull()
+    with_items = pairs.where(F.col(ITEM).isNotNull()).select(
+        "*",
+        over_item(F.avg(F.when(real_store, on.cast("double")))).alias("promo_coverage_sku"),
+        _mean_of_present(
+            status_mean(on, "price_sum", "price_n"), status_mean(off, "price_sum", "price_n")
+        ).alias("avg_price_all"),
+        _mean_of_present(
+            status_mean(on, "rrp_sum", "rrp_n"), status_mean(off, "rrp_sum", "rrp_n")
+        ).alias("avg_rrp_all"),
+        _mean_of_present(
+            status_mean(on, "depth_sum", "depth_n"), status_mean(off, "depth_sum", "depth_n")
+        ).alias("avg_discount_depth_all"),
+        zero_if_null(over_item(F.sum("qty_sum"))).alias("units_all"),
+        safe_mean(
+            over_item(F.sum(F.when(real_store, F.col("base_price_sum")))),
+            over_item(F.sum(F.when(real_store, F.col("base_price_n")))),
+        ).alias("baseline_avg_price"),
+        safe_mean(
+            over_item(F.sum(F.when(real_store, F.col("promo_price_sum")))),
+            over_item(F.sum(F.when(real_store, F.col("promo_price_n")))),
+        ).alias("promo_avg_price"),
     )
-    return joined.select(
+    dated_pairs = with_items.where(F.col(STORE).isNotNull() & (F.col("sale_days") > 0))
+    uplift = dated_pairs.withColumn("promo_days_count", F.col("promo_days"))
+    b, p = F.col("baseline_units"), F.col("promo_units")
+    gated = (b > 0) & (F.col("promo_days_count") >= 2) & (F.col("baseline_days_count") >= 2) & (p != 0)
+    uplift = uplift.withColumn("promo_uplift_pct", F.when(gated, F.try_divide(p - b, b)))
+    attributes = sku_attributes(lines).where(F.col(ITEM).isNotNull())
+    return uplift.join(attributes, ITEM, "left").select(
         STORE,
         ITEM,
         "baseline_units",
@@ -251,17 +317,3 @@ def promo_summary_from(
         "baseline_avg_price",
         "promo_avg_price",
     )
-
-
-def promo_summary(lines: DataFrame, threshold: float = 0.10, min_days: int = 2) -> DataFrame:
-    """The promotion result table: one row per store-item pair and item attribute tuple."""
-    days = day_totals(lines, threshold)
-    pairs = pair_totals(days, min_days)
-    daily = daily_pair_sales(days)
-    return promo_summary_from(
-        pair_promo_uplift(daily),
-        sku_attributes(lines),
-        sku_promo_coverage(pairs),
-        sku_price_stats(sku_price_by_promo_status(pairs)),
-        sku_baseline_promo_price(daily),
-    )
