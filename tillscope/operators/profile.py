@@ -24,9 +24,10 @@ from tillscope.schema import LINE_COLUMNS, NUMERIC_COLUMNS, SALE_DATE, TEXT_COLU
 
 QUANTILES = [0.05, 0.25, 0.50, 0.75, 0.95]
 QUANTILE_NAMES = ["p05", "p25", "p50", "p75", "p95"]
-# Relative error of the approximate distinct count; the result is checked to be
-# within a few standard errors of the truth.
-APPROX_DISTINCT_RSD = 0.01
+# Requested relative standard error of the approximate distinct count. Spark
+# sizes the sketch from it (8,192 registers here, about 1.15% actual standard
+# error), which keeps a 5% error more than four standard errors away.
+APPROX_DISTINCT_RSD = 0.015
 # Columns whose approximate distinct count is below this get an exact count.
 EXACT_DISTINCT_BELOW = 1000
 # Rank error of approximate quantiles is about n / accuracy.
@@ -81,21 +82,39 @@ def profile_columns(lines: DataFrame) -> DataFrame:
 def profile_columns_approx(lines: DataFrame) -> DataFrame:
     """As ``profile_columns`` with approximate distinct counts for high-cardinality columns.
 
-    A first pass sketches every column; columns found to have few values are
-    then counted exactly in the same pass as the other counts, which is cheap
-    because their distinct sets are small.
+    One pass sketches every column with HyperLogLog++ (its result is one row
+    per column, so it is brought to the driver); columns the sketch finds to
+    have few values are then counted exactly in a second aggregate, which is
+    cheap because their distinct sets are small.
     """
     names = [n for n, _ in LINE_COLUMNS]
-    sketch = lines.agg(
-        *[F.approx_count_distinct(n, APPROX_DISTINCT_RSD).alias(n) for n in names]
-    ).first()
-    distinct = {
-        n: F.count_distinct(n)
-        if sketch[n] < EXACT_DISTINCT_BELOW
-        else F.approx_count_distinct(n, APPROX_DISTINCT_RSD)
-        for n in names
-    }
-    return _columns_table(lines, distinct)
+    spark = lines.sparkSession
+    approx_rows = _columns_table(
+        lines, {n: F.approx_count_distinct(n, APPROX_DISTINCT_RSD) for n in names}
+    ).collect()
+    approx = spark.createDataFrame(
+        approx_rows,
+        "column_name string, data_type string, non_null bigint, missing bigint, distinct_values bigint",
+    )
+    small = [r.column_name for r in approx_rows if r.distinct_values < EXACT_DISTINCT_BELOW]
+    if not small:
+        return approx
+    exact_row = lines.agg(*[F.count_distinct(n).alias(f"d{i}") for i, n in enumerate(small)])
+    exact = _explode_rows(
+        exact_row,
+        [
+            F.struct(F.lit(n).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("_exact"))
+            for i, n in enumerate(small)
+        ],
+    )
+    joined = approx.join(exact, "column_name", "left")
+    return joined.select(
+        "column_name",
+        "data_type",
+        "non_null",
+        "missing",
+        F.coalesce(F.col("_exact"), F.col("distinct_values")).alias("distinct_values"),
+    )
 
 
 def exact_quantiles(values: DataFrame, quantiles: list[float] = QUANTILES) -> DataFrame:
