@@ -119,10 +119,23 @@ def health_metric_correlation(health: DataFrame) -> DataFrame:
 # ---- promotions ------------------------------------------------------------
 
 
+def zero_filled(summary: DataFrame) -> DataFrame:
+    """The promotion table with every missing number shown as 0; text stays null.
+
+    This reads an unknown uplift or depth as zero, as a quick-look table does;
+    the lists below use it only when asked (``fill_zero=True``).
+    """
+    numeric = [f.name for f in summary.schema.fields if f.dataType.typeName() in ("double", "long", "integer")]
+    return summary.na.fill(0, subset=numeric)
+
+
+def _source(summary: DataFrame, fill_zero: bool) -> DataFrame:
+    return zero_filled(summary) if fill_zero else summary
+
+
 def promo_preview(summary: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows by key, with missing numbers shown as 0 (text stays null)."""
-    numeric = [f.name for f in summary.schema.fields if f.dataType.typeName() in ("double", "long", "integer")]
-    filled = summary.na.fill(0, subset=numeric)
+    filled = zero_filled(summary)
     cols = SUMMARY_KEYS[:4] + [
         "promo_uplift_pct",
         "promo_coverage_sku",
@@ -134,17 +147,17 @@ def promo_preview(summary: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", *cols)
 
 
-def top_uplift(summary: DataFrame, n: int = 10) -> DataFrame:
+def top_uplift(summary: DataFrame, n: int = 10, fill_zero: bool = False) -> DataFrame:
     """The ``n`` promotion rows with the highest uplift."""
-    ranked = top_n(summary, [desc("promo_uplift_pct"), *_summary_ties()], n)
+    ranked = top_n(_source(summary, fill_zero), [desc("promo_uplift_pct"), *_summary_ties()], n)
     return ranked.select(
         "rank", STORE, ITEM, DESCRIPTION, "promo_uplift_pct", "promo_coverage_sku"
     )
 
 
-def top_coverage(summary: DataFrame, n: int = 10) -> DataFrame:
+def top_coverage(summary: DataFrame, n: int = 10, fill_zero: bool = False) -> DataFrame:
     """The ``n`` promotion rows whose item is promoted in the largest share of its stores."""
-    ranked = top_n(summary, [desc("promo_coverage_sku"), *_summary_ties()], n)
+    ranked = top_n(_source(summary, fill_zero), [desc("promo_coverage_sku"), *_summary_ties()], n)
     return ranked.select(
         "rank", STORE, ITEM, DESCRIPTION, "promo_coverage_sku", "promo_uplift_pct"
     )
@@ -162,25 +175,25 @@ LEADERBOARD_COLUMNS = [
 
 
 def promo_leaderboard(
-    summary: DataFrame, columns: list[str] | None = None, n: int = 50
+    summary: DataFrame, columns: list[str] | None = None, n: int = 50, fill_zero: bool = False
 ) -> DataFrame:
     """The top ``n`` rows by uplift, then coverage, with the chosen columns."""
     columns = columns or LEADERBOARD_COLUMNS
     order = [desc("promo_uplift_pct"), desc("promo_coverage_sku"), *_summary_ties()]
-    return top_n(summary, order, n).select("rank", *columns)
+    return top_n(_source(summary, fill_zero), order, n).select("rank", *columns)
 
 
-def depth_vs_uplift(summary: DataFrame) -> DataFrame:
+def depth_vs_uplift(summary: DataFrame, fill_zero: bool = False) -> DataFrame:
     """(average discount depth, uplift) points of rows where both are known."""
-    return summary.select(
+    return _source(summary, fill_zero).select(
         F.col("avg_discount_depth_all").alias("avg_discount_depth"),
         F.col("promo_uplift_pct").alias("uplift_pct"),
     ).na.drop()
 
 
-def top_uplift_prices(summary: DataFrame, n: int = 10) -> DataFrame:
+def top_uplift_prices(summary: DataFrame, n: int = 10, fill_zero: bool = False) -> DataFrame:
     """Baseline and promotion prices of the top-uplift rows that have both."""
-    ranked = top_n(summary, [desc("promo_uplift_pct"), *_summary_ties()], n)
+    ranked = top_n(_source(summary, fill_zero), [desc("promo_uplift_pct"), *_summary_ties()], n)
     return ranked.select("rank", ITEM, "baseline_avg_price", "promo_avg_price").na.drop()
 
 
@@ -189,10 +202,14 @@ def _insight_columns() -> list[str]:
 
 
 def high_roi_promos(
-    summary: DataFrame, min_uplift: float = 0.40, max_depth: float = 0.15, n: int = 20
+    summary: DataFrame,
+    min_uplift: float = 0.40,
+    max_depth: float = 0.15,
+    n: int = 20,
+    fill_zero: bool = False,
 ) -> DataFrame:
     """Strong uplift at a shallow discount: promotions worth repeating."""
-    kept = summary.where(
+    kept = _source(summary, fill_zero).where(
         false_if_null(F.col("promo_uplift_pct") >= min_uplift)
         & false_if_null(F.col("avg_discount_depth_all") <= max_depth)
     )
@@ -200,10 +217,18 @@ def high_roi_promos(
 
 
 def over_discounted_skus(
-    summary: DataFrame, min_depth: float = 0.25, max_uplift: float = 0.10, n: int = 20
+    summary: DataFrame,
+    min_depth: float = 0.25,
+    max_uplift: float = 0.10,
+    n: int = 20,
+    fill_zero: bool = False,
 ) -> DataFrame:
-    """Deep discount with little uplift: promotions that give margin away."""
-    kept = summary.where(
+    """Deep discount with little uplift: promotions that give margin away.
+
+    With ``fill_zero=True`` an unknown uplift counts as zero, so promotions
+    without enough days to measure appear here too.
+    """
+    kept = _source(summary, fill_zero).where(
         false_if_null(F.col("avg_discount_depth_all") >= min_depth)
         & false_if_null(F.col("promo_uplift_pct") <= max_uplift)
     )

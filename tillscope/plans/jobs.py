@@ -176,3 +176,43 @@ def profile_job(
 ) -> DataFrame:
     """Profile every column of the normalised line table and write the seven profile tables."""
     return _write_all(spark, lines, profile_builders(), out_dir, False, materialize_lines)
+
+
+STAGES = ("health", "promotions", "pricing", "profile")
+
+
+def run_stages(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_dir: str,
+    stages: list[str] | tuple[str, ...] = ("all",),
+    focal_pattern: str | None = None,
+    threshold: float = 0.10,
+    min_days: int = 2,
+    extreme_price_factor: float = 10.0,
+    also_parquet: bool = False,
+    materialize_lines: bool = False,
+) -> DataFrame:
+    """Run the chosen stages over one line table and write their tables.
+
+    ``"all"`` means health, promotions and pricing; the profile runs only when
+    named. Pricing needs ``focal_pattern``.
+    """
+    chosen = set(stages)
+    if "all" in chosen:
+        chosen = (chosen - {"all"}) | {"health", "promotions", "pricing"}
+    unknown = chosen - set(STAGES)
+    if unknown:
+        raise ValueError(f"unknown stages: {sorted(unknown)}")
+    builders: dict[str, Callable] = {}
+    if "health" in chosen:
+        builders.update(data_quality_builders(extreme_price_factor))
+    if "promotions" in chosen:
+        builders.update(promo_builders(threshold, min_days))
+    if "pricing" in chosen:
+        if not focal_pattern:
+            raise ValueError("the pricing stage needs a focal supplier pattern")
+        builders.update(pricing_builders(focal_pattern))
+    if "profile" in chosen:
+        builders.update(profile_builders())
+    return _write_all(spark, lines, builders, out_dir, also_parquet, materialize_lines)
