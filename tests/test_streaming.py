@@ -58,7 +58,7 @@ def land(spark, batch, landing, n):
             os.replace(os.path.join(staged, name), os.path.join(landing, f"arrival{n}-{name}"))
 
 
-def run_stream(spark, scratch, start):
+def run_stream(spark, scratch, start, compact=None):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     os.makedirs(landing)
     query = start(spark, landing, out)
@@ -68,6 +68,8 @@ def run_stream(spark, scratch, start):
         if n == 0:
             query.stop()
             query = start(spark, landing, out)
+        if n == 1 and compact is not None:
+            assert compact(spark, out) is not None
     query.stop()
     return out
 
@@ -83,7 +85,7 @@ def assert_same(actual, expected):
 
 
 def test_daily_pair_sales_stream(spark, scratch):
-    out = run_stream(spark, scratch, stream.start_daily_pair_sales)
+    out = run_stream(spark, scratch, stream.start_daily_pair_sales, stream.compact_daily_pair_sales)
     expected = promotions.daily_pair_sales(promotions.day_totals(all_lines(spark)))
     assert_same(stream.current_daily_pair_sales(spark, out), expected)
 
@@ -95,7 +97,7 @@ def test_promo_days_stream(spark, scratch):
 
 
 def test_issue_rates_stream(spark, scratch):
-    out = run_stream(spark, scratch, stream.start_issue_counts)
+    out = run_stream(spark, scratch, stream.start_issue_counts, stream.compact_issue_counts)
     expected = health.issue_rates(all_lines(spark), "Store_Name")
     got = stream.current_issue_rates_by_store(spark, out)
     assert_same(got, expected)
