@@ -29,12 +29,13 @@ flagged AS (
            coalesce(Quantity < 0, false) AS neg_qty,
            (RRP IS NULL OR RRP <= 0) AS bad_rrp,
            coalesce(price > 10.0::DOUBLE * RRP OR price < 0.1::DOUBLE * RRP, false) AS extreme_price,
-           CASE WHEN m.fallback
+           CASE WHEN (SELECT fallback FROM mode)
                 THEN count(*) OVER (PARTITION BY Store_Name, Date_Of_Sale, Item_Barcode, Description)
                 ELSE count(*) OVER (PARTITION BY Store_Name, Date_Of_Sale, Item_Code)
            END >= 2 AS dup_key,
-           CASE WHEN m.fallback THEN 'barcode_description' ELSE 'item_code' END AS key_mode
-    FROM lines l CROSS JOIN mode m
+           CASE WHEN (SELECT fallback FROM mode) THEN 'barcode_description' ELSE 'item_code' END
+               AS key_mode
+    FROM lines l
 )
 """
 
@@ -119,10 +120,11 @@ scored AS (
            1.0::DOUBLE - missing_rate AS score_completeness,
            1.0::DOUBLE - dup_rate AS score_uniqueness,
            1.0::DOUBLE - greatest(neg_qty_rate, bad_rrp_rate, extreme_price_rate) AS score_validity,
-           CASE WHEN b.n <= 1 THEN 1.0::DOUBLE
-                ELSE 1.0::DOUBLE - (avg_rrp_std - b.lo) / nullif(b.hi - b.lo, 0) END
+           CASE WHEN (SELECT n FROM bounds) <= 1 THEN 1.0::DOUBLE
+                ELSE 1.0::DOUBLE - (avg_rrp_std - (SELECT lo FROM bounds))
+                     / nullif((SELECT hi FROM bounds) - (SELECT lo FROM bounds), 0) END
                AS score_consistency
-    FROM joined j CROSS JOIN bounds b
+    FROM joined j
 )
 SELECT {group}, "rows",
        round_even(missing_rate * 1e4, 0) / 1e4 AS missing_rate,
@@ -183,6 +185,16 @@ SELECT quantile_cont(data_health_score, 0.5) AS median_score,
 FROM ({HEALTH_BY_STORE_SQL})
 """
 
+_METRICS = [
+    "missing_rate",
+    "dup_rate",
+    "neg_qty_rate",
+    "bad_rrp_rate",
+    "extreme_price_rate",
+    "data_health_score",
+]
+_METRIC_PAIRS = ", ".join(f"('{x}', '{y}')" for x in _METRICS for y in _METRICS)
+
 HEALTH_METRIC_CORRELATION_SQL = f"""
 WITH h AS ({HEALTH_BY_STORE_SQL}),
 long AS (
@@ -190,12 +202,8 @@ long AS (
     FROM h UNPIVOT (value FOR metric IN (missing_rate, dup_rate, neg_qty_rate, bad_rrp_rate,
                                          extreme_price_rate, data_health_score))
 ),
-metrics AS (
-    SELECT * FROM (VALUES ('missing_rate'), ('dup_rate'), ('neg_qty_rate'), ('bad_rrp_rate'),
-                          ('extreme_price_rate'), ('data_health_score')) t(metric)
-),
 pairs AS (
-    SELECT x.metric AS metric_x, y.metric AS metric_y FROM metrics x CROSS JOIN metrics y
+    SELECT * FROM (VALUES {_METRIC_PAIRS}) t(metric_x, metric_y)
 ),
 points AS (
     SELECT p.metric_x, p.metric_y, a.value AS x, b.value AS y

@@ -79,9 +79,8 @@ p AS (
     SELECT sum(peer_avg_price * peer_units) / nullif(sum(peer_units), 0) AS v
     FROM idx WHERE peer_avg_price IS NOT NULL AND peer_units IS NOT NULL
 )
-SELECT f.v AS focal_avg_price_rollup, p.v AS peer_avg_price_rollup,
-       f.v / nullif(p.v, 0) AS price_index_rollup
-FROM f CROSS JOIN p
+SELECT (SELECT v FROM f) AS focal_avg_price_rollup, (SELECT v FROM p) AS peer_avg_price_rollup,
+       (SELECT v FROM f) / nullif((SELECT v FROM p), 0) AS price_index_rollup
 """
 
 STORE_MEAN_PRICE_INDEX_SQL = f"""

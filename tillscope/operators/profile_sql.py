@@ -92,9 +92,10 @@ bounds AS (
     SELECT column_name, min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 10.0 AS w
     FROM vals GROUP BY column_name
 ),
+bins AS (SELECT *, unnest(range(1, 11)) AS i FROM bounds),
 grid AS (
-    SELECT b.*, i AS bin, lo + (i - 1) * w AS lower, lo + i * w AS upper
-    FROM bounds b CROSS JOIN range(1, 11) t(i)
+    SELECT column_name, lo, hi, w, i AS bin, lo + (i - 1) * w AS lower, lo + i * w AS upper
+    FROM bins
 )
 SELECT g.column_name, g.bin::INTEGER AS bin, g.lower, g.upper,
        count(v.v)::BIGINT AS count
