@@ -36,6 +36,9 @@ def test_run_all_kpis_writes_five_tables_and_reruns_cleanly(spark, scratch, data
     assert first == second
     for name, count in second.items():
         assert read_result(spark, scratch, name).count() == count
+    status = jobs.run_status(spark, scratch).collect()
+    assert {r.state for r in status} == {"complete"}
+    assert {r.table_name: r.row_count for r in status} == second
 
 
 def test_reload_matches_written_rows(spark, data_root):

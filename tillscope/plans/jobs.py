@@ -14,15 +14,20 @@ workbooks are written once as Parquet to ``<out_dir>/_lines`` and read back
 from a short, durable lineage that survives the loss of any executor.
 
 A rerun, also after a stop part way, rewrites every table of the job, so the
-folder never keeps a mix of two runs once the job has finished.
+folder never keeps a mix of two runs once the job has finished. Each run
+first records itself as running in ``<out_dir>/_run_status`` and, after the
+last table, as complete with every table's row count; ``run_status`` reads
+it, so a consumer can tell a finished folder from one left by a stopped run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import datetime as dt
 import os
+import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import health, pricing, profile, promotions
@@ -49,6 +54,33 @@ PROFILE_TABLES = [
 
 
 LINES_SUBDIR = "_lines"
+STATUS_SUBDIR = "_run_status"
+STATUS_SCHEMA = "run_id string, state string, recorded_at timestamp, table_name string, row_count bigint"
+
+
+def _record_status(
+    spark: SparkSession, out_dir: str, run_id: str, state: str, counts: list[tuple[str, int]]
+) -> None:
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(run_id, state, now, name, count) for name, count in counts] or [
+        (run_id, state, now, None, None)
+    ]
+    spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(out_dir, STATUS_SUBDIR)
+    )
+
+
+def run_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last run's id, state ('running' or 'complete') and, when complete, its row counts.
+
+    Empty when no job has written to ``out_dir``.
+    """
+    try:
+        return spark.read.schema(STATUS_SCHEMA).parquet(os.path.join(out_dir, STATUS_SUBDIR))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+        return spark.createDataFrame([], STATUS_SCHEMA)
 
 
 def _write_all(
@@ -59,6 +91,8 @@ def _write_all(
     also_parquet: bool,
     materialize_lines: bool = False,
 ) -> DataFrame:
+    run_id = uuid.uuid4().hex
+    _record_status(spark, out_dir, run_id, "running", [])
     if materialize_lines:
         staged = os.path.join(out_dir, LINES_SUBDIR)
         lines.write.mode("overwrite").parquet(staged)
@@ -67,6 +101,7 @@ def _write_all(
         (name, write_table(build(lines), out_dir, name, also_parquet))
         for name, build in builders.items()
     ]
+    _record_status(spark, out_dir, run_id, "complete", counts)
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
