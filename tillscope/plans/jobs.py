@@ -26,6 +26,7 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,8 @@ PROFILE_TABLES = [
 
 
 LINES_SUBDIR = "_lines"
+# Result tables written at the same time by one job.
+MAX_CONCURRENT_TABLES = 4
 STATUS_SUBDIR = "_run_status"
 STATUS_SCHEMA = "run_id string, state string, recorded_at timestamp, table_name string, row_count bigint"
 
@@ -97,10 +100,13 @@ def _write_all(
         staged = os.path.join(out_dir, LINES_SUBDIR)
         lines.write.mode("overwrite").parquet(staged)
         lines = spark.read.parquet(staged)
-    counts = [
-        (name, write_table(build(lines), out_dir, name, also_parquet))
-        for name, build in builders.items()
-    ]
+    # The tables are independent: their jobs are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=min(len(builders), MAX_CONCURRENT_TABLES)) as pool:
+        futures = {
+            name: pool.submit(write_table, build(lines), out_dir, name, also_parquet)
+            for name, build in builders.items()
+        }
+        counts = [(name, future.result()) for name, future in futures.items()]
     _record_status(spark, out_dir, run_id, "complete", counts)
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
