@@ -46,5 +46,5 @@ def test_reload_matches_written_rows(spark, data_root):
 
     got = {r.table_name: (r.row_count, r.same_rows) for r in catalog.reload_result_tables(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert set(got) == set(jobs.KPI_TABLES)
-    assert all(same for _, same in got.values())
+    assert all(same for _, same in got.values()), got
     assert got["price_index_rollup"][0] == 1

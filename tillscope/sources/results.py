@@ -43,19 +43,22 @@ def table_dir(out_dir: str, name: str, fmt: str = "csv") -> str:
 def write_table(df: DataFrame, out_dir: str, name: str, also_parquet: bool = False) -> int:
     """Write ``df`` as CSV (and optionally Parquet) under ``out_dir``; return its row count.
 
-    The count is observed while the CSV is written, so it costs no extra pass.
-    When Parquet is also written the rows are persisted for the second write.
+    The count is observed while the table is written, so it costs no extra
+    pass. With a Parquet copy, the Parquet table is written first and the CSV
+    is written from it, so both hold exactly the same rows without caching
+    and without computing the table twice.
     """
     observed = Observation(f"rows_{name}")
-    source = df.persist() if also_parquet else df
-    try:
-        counted = source.observe(observed, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(table_dir(out_dir, name))
-        if also_parquet:
-            source.write.mode("overwrite").parquet(table_dir(out_dir, name, "parquet"))
-    finally:
-        if also_parquet:
-            source.unpersist()
+    counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+    csv_dir = table_dir(out_dir, name)
+    if also_parquet:
+        parquet_dir = table_dir(out_dir, name, "parquet")
+        counted.write.mode("overwrite").parquet(parquet_dir)
+        df.sparkSession.read.parquet(parquet_dir).write.mode("overwrite").options(
+            **CSV_WRITE_OPTIONS
+        ).csv(csv_dir)
+    else:
+        counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(csv_dir)
     return int(observed.get["rows"])
 
 
