@@ -16,6 +16,8 @@ SQL_MODULES = [
     "tillscope.operators.pricing_sql",
     "tillscope.operators.profile_sql",
     "tillscope.sources.exports_sql",
+    "tillscope.sources.pos_sql",
+    "tillscope.plans.jobs_sql",
 ]
 
 

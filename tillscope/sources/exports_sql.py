@@ -116,3 +116,9 @@ SELECT g.file_id, g.canonical_column,
 FROM grid g LEFT JOIN counts c USING (file_id, canonical_column)
 WHERE g.canonical_column IN ({_TYPED_NAMES}) AND g.source_position IS NOT NULL
 """
+
+REJECTED_EXPORT_FILES_SQL = f"""
+SELECT file_id, file_name, received_at, {_EXT} AS extension
+FROM export_files
+WHERE {_EXT} NOT IN ({_SUPPORTED})
+"""
