@@ -97,3 +97,20 @@ def test_store_filter_reaches_the_scan(spark, data_root):
     lines = read_lines(spark, os.path.join(data_root, "sf0.001"))
     text = lines.where(F.col("Store_Name") == "X").select("RRP")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Store_Name), EqualTo(Store_Name,X)]" in text
+
+
+def test_distinct_counts_treat_signed_zero_as_one_value(spark):
+    from tillscope.schema import SOURCE_COLUMNS
+    from tillscope.sources.pos import normalise_lines
+
+    schema = ", ".join(f"`{n}` {k}" for n, k in SOURCE_COLUMNS)
+    base = ["S", "1", "B", "D", "C", "Dep", "Sub", "Sec", None, 1.0, 2.0, "Sup", None]
+    rows = []
+    for qty in (0.0, -0.0, 1.0, None):
+        row = list(base)
+        row[8] = qty
+        rows.append(tuple(row))
+    lines = normalise_lines(spark.createDataFrame(rows, schema))
+    got = {r.column_name: r for r in profile.profile_columns(lines).collect()}
+    assert got["Quantity"].distinct_values == 2 and got["Quantity"].missing == 1
+    assert got["Store_Name"].distinct_values == 1 and got["Date_Of_Sale"].distinct_values == 0

@@ -74,9 +74,36 @@ def _columns_table(lines: DataFrame, distinct: dict[str, Column]) -> DataFrame:
     return _explode_rows(one_row, structs)
 
 
+def _exact_distinct_counts(lines: DataFrame) -> DataFrame:
+    """Exact distinct non-null values per column, one row per column.
+
+    Values are unpivoted to (column, text) pairs, deduplicated by a shuffle
+    on the pair (with map-side deduplication) and counted per column. Doubles
+    have 0.0 added first so that -0.0 and 0.0 count as one value, as in a
+    grouping; every other type has a one-to-one text form.
+    """
+    def as_text(name: str, kind: str) -> Column:
+        column = F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)
+        return column.cast("string").alias(name)
+
+    names = [n for n, _ in LINE_COLUMNS]
+    texts = lines.select(*[as_text(n, k) for n, k in LINE_COLUMNS])
+    pairs = texts.unpivot([], names, "column_name", "value").where(F.col("value").isNotNull())
+    return pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("_distinct"))
+
+
 def profile_columns(lines: DataFrame) -> DataFrame:
     """Per column: type, non-null, missing and exact distinct counts."""
-    return _columns_table(lines, {n: F.count_distinct(n) for n, _ in LINE_COLUMNS})
+    counts = _columns_table(lines, {n: F.lit(0) for n, _ in LINE_COLUMNS})
+    distinct = _exact_distinct_counts(lines)
+    joined = counts.join(distinct, "column_name", "left")
+    return joined.select(
+        "column_name",
+        "data_type",
+        "non_null",
+        "missing",
+        F.coalesce(F.col("_distinct"), F.lit(0)).cast("bigint").alias("distinct_values"),
+    )
 
 
 def profile_columns_approx(lines: DataFrame) -> DataFrame:
