@@ -149,3 +149,13 @@ def test_export_rows_align_by_position(spark):
         (3, "Quantity"): (0, 0),
         (3, "Total_Sales"): (1, 0),
     }
+
+
+def test_dataframe_helpers(spark):
+    from tillscope.sources.files import coerce_date, coerce_numeric, normalize_headers
+
+    df = spark.createDataFrame([("12", "1/5/2024"), ("12d", "2024-02-30")], "` Qty ` string, `Sale-Date` string")
+    cleaned = normalize_headers(df)
+    assert cleaned.columns == ["Qty", "Sale_Date"]
+    typed = coerce_date(coerce_numeric(cleaned, ["Qty"]), "Sale_Date").collect()
+    assert [(r.Qty, r.Sale_Date) for r in typed] == [(12.0, dt.date(2024, 1, 5)), (None, None)]

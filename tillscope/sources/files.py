@@ -37,6 +37,21 @@ def clean_header_name(header: str) -> str:
     return header.strip().replace(" ", "_").replace("-", "_")
 
 
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Rename every column to its cleaned header (see ``clean_header_name``)."""
+    return df.toDF(*[clean_header_name(c) for c in df.columns])
+
+
+def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Parse text columns as numbers; anything that is not wholly a number becomes null."""
+    return df.withColumns({c: _from_text(F.col(f"`{c}`"), "double") for c in columns})
+
+
+def coerce_date(df: DataFrame, column: str) -> DataFrame:
+    """Parse a text column as a sale date; other layouts and impossible dates become null."""
+    return df.withColumn(column, _from_text(F.col(f"`{column}`"), "date"))
+
+
 def resolve_aliases(columns: list[str]) -> dict[str, str | None]:
     """For each canonical column, the file column that feeds it, or None.
 
