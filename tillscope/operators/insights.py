@@ -125,7 +125,8 @@ def zero_filled(summary: DataFrame) -> DataFrame:
     This reads an unknown uplift or depth as zero, as a quick-look table does;
     the lists below use it only when asked (``fill_zero=True``).
     """
-    numeric = [f.name for f in summary.schema.fields if f.dataType.typeName() in ("double", "long", "integer")]
+    numeric_types = ("double", "long", "integer")
+    numeric = [f.name for f in summary.schema.fields if f.dataType.typeName() in numeric_types]
     return summary.na.fill(0, subset=numeric)
 
 
@@ -252,8 +253,9 @@ def store_mean_price_index(index: DataFrame) -> DataFrame:
 
 def price_index_extremes(store_means: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` cheapest and ``n`` dearest stores by mean index; a store may be on both sides."""
-    low = top_n(store_means.select(STORE, "mean_price_index"), [asc("mean_price_index"), asc(STORE)], n, "position")
-    high = top_n(store_means.select(STORE, "mean_price_index"), [desc("mean_price_index"), asc(STORE)], n, "position")
+    means = store_means.select(STORE, "mean_price_index")
+    low = top_n(means, [asc("mean_price_index"), asc(STORE)], n, "position")
+    high = top_n(means, [desc("mean_price_index"), asc(STORE)], n, "position")
     cols = ["side", "position", STORE, "mean_price_index"]
     return low.withColumn("side", F.lit("lowest")).select(*cols).unionByName(
         high.withColumn("side", F.lit("highest")).select(*cols)

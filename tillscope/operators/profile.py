@@ -358,7 +358,9 @@ def profile_alerts(columns: DataFrame, numeric: DataFrame) -> DataFrame:
     rows = F.col("non_null") + F.col("missing")
     base = columns.select("column_name", "distinct_values", "missing", rows.alias("n_rows"))
     constant = base.where(F.col("distinct_values") <= 1).select(
-        "column_name", F.lit("constant").alias("alert"), F.col("distinct_values").cast("double").alias("value")
+        "column_name",
+        F.lit("constant").alias("alert"),
+        F.col("distinct_values").cast("double").alias("value"),
     )
     unique = base.where(F.col("distinct_values") == F.col("n_rows")).select(
         "column_name", F.lit("unique").alias("alert"), F.lit(1.0).alias("value")

@@ -36,6 +36,8 @@ from tillscope.schema import (
 )
 
 PAIR = [STORE, ITEM]
+# Sums and counts carried from days to pairs, from which every line mean is rebuilt.
+_MEASURE_SUMS = ["qty_sum", "price_sum", "price_n", "rrp_sum", "rrp_n", "depth_sum", "depth_n"]
 ATTRIBUTES = [ITEM, DESCRIPTION, SUPPLIER, SUB_DEPARTMENT, SECTION]
 
 
@@ -231,7 +233,7 @@ def _pair_summary_totals(days: DataFrame, min_days: int) -> DataFrame:
         F.count(F.when(base, day_price)).alias("base_price_n"),
         F.sum(F.when(promo, day_price)).alias("promo_price_sum"),
         F.count(F.when(promo, day_price)).alias("promo_price_n"),
-        *[F.sum(c).alias(c) for c in ("qty_sum", "price_sum", "price_n", "rrp_sum", "rrp_n", "depth_sum", "depth_n")],
+        *[F.sum(c).alias(c) for c in _MEASURE_SUMS],
     )
     real_pair = F.col(STORE).isNotNull() & F.col(ITEM).isNotNull()
     return pairs.withColumn("on_promo", real_pair & (F.col("promo_days") >= min_days))

@@ -50,11 +50,13 @@ def load_pos_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted export file and canonical column: the raw header that feeds it, and its position."""
     files, _ = _export_tables(spark, tables_dir)
     return exports.map_export_headers(files)
 
 
 def export_parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accepted export file and typed column: present raw values and how many failed to parse."""
     files, rows = _export_tables(spark, tables_dir)
     return exports.export_parse_report(files, rows)
 
@@ -75,56 +77,69 @@ def load_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line with its missing, return, bad list price, extreme price and duplicate flags."""
     return health.line_quality_flags(
         _lines_with_id(spark, tables_dir), ("line_id",), EXTREME_PRICE_FACTOR
     )
 
 
 def duplicate_key_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which key finds duplicate lines, how many lines lack an item-code key part, how many are duplicates."""
     return health.duplicate_key_mode(_lines(spark, tables_dir))
 
 
 def issue_rates_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: line count and the share of lines with each data issue (unrounded)."""
     return health.issue_rates(_lines(spark, tables_dir), "Store_Name", EXTREME_PRICE_FACTOR)
 
 
 def rrp_dispersion_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: mean over items of the sample deviation of list price, and how many items have one."""
     return health.rrp_dispersion(_lines(spark, tables_dir), "Store_Name")
 
 
 def rrp_dispersion_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: mean over items of the sample deviation of list price, and how many items have one."""
     return health.rrp_dispersion(_lines(spark, tables_dir), "Supplier")
 
 
 def health_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: issue rates, component scores and a data health score from 0 to 100."""
     return health.health_by_store(_lines(spark, tables_dir), EXTREME_PRICE_FACTOR)
 
 
 def health_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: issue rates, component scores and a data health score from 0 to 100."""
     return health.health_by_supplier(_lines(spark, tables_dir), EXTREME_PRICE_FACTOR)
 
 
 def worst_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stores with the lowest data health score."""
     return insights.worst_stores(health_by_store(spark, tables_dir), n=10)
 
 
 def rank_suppliers_by_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All suppliers from the least to the most trustworthy data."""
     return insights.rank_suppliers_by_health(health_by_supplier(spark, tables_dir))
 
 
 def flag_unreliable_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every store ranked by score, flagged unreliable below 70 or with any issue rate above 10%."""
     return insights.flag_unreliable(health_by_store(spark, tables_dir), 70.0, 0.10)
 
 
 def unreliable_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten worst stores that score below 50 or have an issue rate above 50%."""
     return insights.unreliable_stores(health_by_store(spark, tables_dir), 50.0, 0.50, n=10)
 
 
 def health_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median store health score and the number of unreliable stores."""
     return insights.health_kpis(health_by_store(spark, tables_dir), 70.0, 0.10)
 
 
 def health_metric_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlations between the five store issue rates and the health score."""
     return insights.health_metric_correlation(health_by_store(spark, tables_dir))
 
 
@@ -140,80 +155,100 @@ def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_promo_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line with its discount depth, whether it sold on promotion and its pair's promotion status."""
     lines = _lines_with_id(spark, tables_dir)
     pairs = promotions.pair_totals(promotions.day_totals(lines, DISCOUNT_THRESHOLD), PROMO_MIN_DAYS)
     return promotions.line_promo_flags(lines, pairs, ("line_id",), DISCOUNT_THRESHOLD)
 
 
 def promo_days_by_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store-item pair: distinct promotion days, distinct sale days and promotion status."""
     return promotions.promo_days_by_pair(_pairs(spark, tables_dir))
 
 
 def on_promo_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many store-item pairs there are and how many are on promotion."""
     return promotions.on_promo_pair_count(_pairs(spark, tables_dir))
 
 
 def daily_pair_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, item and day: net units, mean realised price, mean list price, any promotion line."""
     return promotions.daily_pair_sales(_days(spark, tables_dir))
 
 
 def pair_promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store-item pair: mean daily units on baseline and promotion days, day counts and uplift."""
     return promotions.pair_promo_uplift(daily_pair_sales(spark, tables_dir))
 
 
 def sku_baseline_promo_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: mean daily price on baseline days and on promotion days across stores."""
     return promotions.sku_baseline_promo_price(daily_pair_sales(spark, tables_dir))
 
 
 def sku_promo_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: share of the stores selling it where it is on promotion."""
     return promotions.sku_promo_coverage(_pairs(spark, tables_dir))
 
 
 def sku_price_by_promo_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and pair promotion status: mean price, list price and depth, and units."""
     return promotions.sku_price_by_promo_status(_pairs(spark, tables_dir))
 
 
 def sku_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: mean of its status groups' price, list price and depth, and total units."""
     return promotions.sku_price_stats(sku_price_by_promo_status(spark, tables_dir))
 
 
 def sku_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct item attribute tuples: code, description, supplier, sub-department and section."""
     return promotions.sku_attributes(_lines(spark, tables_dir))
 
 
 def promo_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The promotion table: uplift, day counts, coverage, prices, depth and units per pair and
+    attribute tuple."""
     return promotions.promo_summary(_lines(spark, tables_dir), DISCOUNT_THRESHOLD, PROMO_MIN_DAYS)
 
 
 def promo_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First ten promotion rows by key, unknown numbers shown as zero."""
     return insights.promo_preview(promo_summary(spark, tables_dir), n=10)
 
 
 def top_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten promotion rows with the highest uplift."""
     return insights.top_uplift(promo_summary(spark, tables_dir), n=10)
 
 
 def top_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten promotion rows of the most widely promoted items."""
     return insights.top_coverage(promo_summary(spark, tables_dir), n=10)
 
 
 def promo_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty promotion rows ranked by uplift, then coverage."""
     return insights.promo_leaderboard(promo_summary(spark, tables_dir), n=50)
 
 
 def depth_vs_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average discount depth against uplift for promotion rows that have both."""
     return insights.depth_vs_uplift(promo_summary(spark, tables_dir))
 
 
 def top_uplift_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baseline and promotion prices of the top-uplift rows that have both."""
     return insights.top_uplift_prices(promo_summary(spark, tables_dir), n=10)
 
 
 def high_roi_promos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to twenty promotions with at least 40% uplift at a discount of at most 15%."""
     return insights.high_roi_promos(promo_summary(spark, tables_dir), 0.40, 0.15, n=20)
 
 
 def over_discounted_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to twenty promotions with at least 25% discount but at most 10% uplift."""
     return insights.over_discounted_skus(promo_summary(spark, tables_dir), 0.25, 0.10, n=20)
 
 
@@ -221,34 +256,42 @@ def over_discounted_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def supplier_cell_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, sub-department, section and supplier: mean realised price and net units."""
     return pricing.supplier_cell_prices(_lines(spark, tables_dir))
 
 
 def focal_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every supplier name and whether it belongs to the focal supplier."""
     return pricing.focal_suppliers(_lines(spark, tables_dir), FOCAL_PATTERN)
 
 
 def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store, sub-department and section: focal and peer unit-weighted prices and their ratio."""
     return pricing.price_index(_lines(spark, tables_dir), FOCAL_PATTERN)
 
 
 def price_index_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One headline price index: unit-weighted focal and peer prices over their priced cells."""
     return pricing.price_index_rollup(price_index(spark, tables_dir))
 
 
 def store_mean_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store: the unweighted mean of its cell price indices, ranked from cheapest."""
     return insights.store_mean_price_index(price_index(spark, tables_dir))
 
 
 def price_index_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five cheapest and the five dearest stores by mean price index."""
     return insights.price_index_extremes(store_mean_price_index(spark, tables_dir), n=5)
 
 
 def list_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stores present in the price index, sorted."""
     return insights.list_stores(price_index(spark, tables_dir))
 
 
 def price_index_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All price index cells ranked from cheapest to dearest."""
     return insights.price_index_drilldown(price_index(spark, tables_dir), store=None)
 
 
@@ -256,38 +299,47 @@ def price_index_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns, missing cells and their share for the line table."""
     return profile.profile_overview(_lines(spark, tables_dir))
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column: type, non-null, missing and exact distinct counts."""
     return profile.profile_columns(_lines(spark, tables_dir))
 
 
 def profile_columns_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column counts with sketch-based distinct counts for high-cardinality columns."""
     return profile.profile_columns_approx(_lines(spark, tables_dir))
 
 
 def profile_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric column: range, sum, mean, deviation, exact quantiles, moments, zeros, negatives."""
     return profile.profile_numeric(_lines(spark, tables_dir))
 
 
 def profile_numeric_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric column statistics with sketch-based quantiles."""
     return profile.profile_numeric_approx(_lines(spark, tables_dir))
 
 
 def profile_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent values of each text column and of the sale date."""
     return profile.profile_top_values(_lines(spark, tables_dir), k=10)
 
 
 def profile_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten equal-width bins of each numeric column."""
     return profile.profile_histogram(_lines(spark, tables_dir), bins=10)
 
 
 def profile_text_and_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text length range per text column, and the first and last sale date."""
     return profile.profile_text_and_dates(_lines(spark, tables_dir))
 
 
 def profile_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns that are constant, unique, largely missing or largely zero."""
     lines = _lines(spark, tables_dir)
     return profile.profile_alerts(profile.profile_columns(lines), profile.profile_numeric(lines))
 
@@ -309,12 +361,14 @@ def run_all_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the store and supplier health tables; one row per table with its row count."""
     return jobs.data_quality_job(
         spark, _lines(spark, tables_dir), job_output_dir(spark, "data_quality"), EXTREME_PRICE_FACTOR
     )
 
 
 def promos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the promotion table; one row with its row count."""
     return jobs.promos_job(
         spark,
         _lines(spark, tables_dir),
@@ -325,12 +379,14 @@ def promos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pricing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the price index and its roll-up; one row per table with its row count."""
     return jobs.pricing_job(
         spark, _lines(spark, tables_dir), job_output_dir(spark, "pricing"), FOCAL_PATTERN
     )
 
 
 def profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the seven profile tables; one row per table with its row count."""
     return jobs.profile_job(spark, _lines(spark, tables_dir), job_output_dir(spark, "profile"))
 
 

@@ -68,7 +68,8 @@ def _parsed(c: str, kind: str) -> str:
         return (
             f"CASE WHEN regexp_full_match(\"{c}\", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN try_strptime(\"{c}\", '%Y-%m-%d')::DATE "
-            f"WHEN regexp_full_match(\"{c}\", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"WHEN regexp_full_match(\"{c}\", "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
             f"THEN try_strptime(\"{c}\", '%Y-%m-%d %H:%M:%S')::DATE "
             f"WHEN regexp_full_match(\"{c}\", '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
             f"THEN try_strptime(\"{c}\", '%m/%d/%Y')::DATE END"
