@@ -27,6 +27,7 @@ from tillscope.functions.columns import (
     negative_quantity,
     round_half_even,
 )
+from tillscope.functions.skew import attach_key_values
 from tillscope.schema import (
     BARCODE,
     DESCRIPTION,
@@ -99,22 +100,20 @@ def line_quality_flags(
 
     A line is a duplicate when its key occurs on two or more lines (missing
     key parts compare equal), so all copies of a repeated line are flagged.
-    Key counts are pre-aggregated and joined back on the key; a hot key is a
-    skewed join partition that adaptive execution splits.
+    Key counts are pre-aggregated (a hot key collapses map-side) and attached
+    back to the lines with hot keys split (see ``attach_key_values``).
     """
     keyed = with_duplicate_key(with_value_flags(lines, extreme_price_factor))
     counts = keyed.groupBy(*_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_key_lines"))
-    left, right = keyed.alias("l"), counts.alias("c")
-    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"c.{k}")) for k in _KEY_COLUMNS]
-    joined = left.join(right, cond, "left")
-    return joined.select(
-        *[F.col(f"l.{c}") for c in id_columns],
-        F.col("l.missing_any").alias("missing_any"),
-        F.col("l.neg_qty").alias("neg_qty"),
-        F.col("l.bad_rrp").alias("bad_rrp"),
-        F.col("l.extreme_price").alias("extreme_price"),
-        (F.col("c._key_lines") >= 2).alias("dup_key"),
-        F.col("l.key_mode").alias("key_mode"),
+    attached = attach_key_values(keyed, counts, _KEY_COLUMNS, "_key_lines", ["_key_lines"])
+    return attached.select(
+        *id_columns,
+        "missing_any",
+        "neg_qty",
+        "bad_rrp",
+        "extreme_price",
+        (F.col("_key_lines") >= 2).alias("dup_key"),
+        "key_mode",
     )
 
 

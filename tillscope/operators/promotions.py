@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import discount_depth, is_promo_line, safe_mean, zero_if_null
+from tillscope.functions.skew import attach_key_values
 from tillscope.schema import (
     DESCRIPTION,
     ITEM,
@@ -59,6 +60,7 @@ def day_totals(lines: DataFrame, threshold: float = 0.10) -> DataFrame:
         STORE, ITEM, SALE_DATE, QUANTITY, PRICE, RRP, *line_promo_columns(threshold)
     )
     return flagged.groupBy(STORE, ITEM, SALE_DATE).agg(
+        F.count(F.lit(1)).alias("line_n"),
         F.sum(QUANTITY).alias("qty_sum"),
         F.sum(PRICE).alias("price_sum"),
         F.count(PRICE).alias("price_n"),
@@ -81,6 +83,7 @@ def pair_totals(days: DataFrame, min_days: int = 2) -> DataFrame:
     pairs = days.groupBy(STORE, ITEM).agg(
         F.count_if(dated & F.col("promo")).alias("promo_days"),
         F.count_if(dated).alias("sale_days"),
+        F.sum("line_n").alias("line_n"),
         F.sum("qty_sum").alias("qty_sum"),
         F.sum("price_sum").alias("price_sum"),
         F.sum("price_n").alias("price_n"),
@@ -128,13 +131,15 @@ def line_promo_flags(
 ) -> DataFrame:
     """Every line with its discount depth, promotion-line flag and its pair's status.
 
-    The pair status is joined back on (store, item); lines without a store or
-    item are not part of a pair and are never on promotion. A hot pair is a
-    skewed join partition that adaptive execution splits.
+    The pair status is attached back on (store, item) with hot pairs split
+    (see ``attach_key_values``); lines without a store or item are not part
+    of a pair and are never on promotion.
     """
-    status = pairs.where(F.col("on_promo")).select(*PAIR, F.lit(True).alias("_pair_on_promo"))
+    status = pairs.where(F.col(STORE).isNotNull() & F.col(ITEM).isNotNull()).select(
+        *PAIR, "line_n", F.col("on_promo").alias("_pair_on_promo")
+    )
     flagged = lines.select(*id_columns, *PAIR, *line_promo_columns(threshold))
-    joined = flagged.join(status, PAIR, "left")
+    joined = attach_key_values(flagged, status, PAIR, "line_n", ["_pair_on_promo"], null_safe=False)
     return joined.select(
         *id_columns,
         "discount_depth",
