@@ -7,10 +7,11 @@ canonical columns once per file, then projects every row with array lookups,
 so the per-row work is native expressions only. Files with an unsupported
 extension are listed and give no rows.
 
-The file table is small next to the rows (one row per file) and is joined on
-the file id; the planner broadcasts it when its measured size allows and
-otherwise splits a file that holds a large share of the rows as a skewed
-join partition.
+Each file's header positions are attached to its rows on the file id. A
+file can hold a large share of all rows, so the rows are counted per file
+first (one narrow pass) and files with many rows are joined map-side from a
+broadcast of bounded size while the rest go through a shuffle join (see
+``tillscope.functions.skew``).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tillscope.functions.parsing import (
     parse_number,
     parse_sale_date,
 )
+from tillscope.functions.skew import attach_key_values
 from tillscope.schema import (
     HEADER_ALIASES,
     PRICE,
@@ -88,10 +90,16 @@ def map_export_headers(files: DataFrame) -> DataFrame:
 
 def _raw_fields(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of accepted files with one raw text column per canonical column."""
+    position_columns = [_position_column(c) for c in HEADER_ALIASES]
+    rows_per_file = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("_file_rows"))
     positions = with_header_positions(files).select(
-        "file_id", *[_position_column(c) for c in HEADER_ALIASES]
+        "file_id", *position_columns, F.lit(True).alias("_accepted")
     )
-    joined = rows.join(positions, "file_id")
+    per_file = positions.join(rows_per_file, "file_id")
+    attached = attach_key_values(
+        rows, per_file, ["file_id"], "_file_rows", [*position_columns, "_accepted"], null_safe=False
+    )
+    joined = attached.where(F.col("_accepted"))
     raw = [
         null_if_token(F.try_element_at(F.col("fields"), F.col(_position_column(c)))).alias(c)
         for c in HEADER_ALIASES
