@@ -32,7 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import health, pricing, profile, promotions
-from tillscope.sources.results import write_table
+from tillscope.sources.results import read_result, write_table
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
@@ -86,6 +86,10 @@ def run_status(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], STATUS_SCHEMA)
 
 
+# A table built from other tables of the same job once they are written: (build, sources).
+Derived = dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]]
+
+
 def _write_all(
     spark: SparkSession,
     lines: DataFrame,
@@ -93,6 +97,7 @@ def _write_all(
     out_dir: str,
     also_parquet: bool,
     materialize_lines: bool = False,
+    derived: Derived | None = None,
 ) -> DataFrame:
     run_id = uuid.uuid4().hex
     _record_status(spark, out_dir, run_id, "running", [])
@@ -107,6 +112,10 @@ def _write_all(
             for name, build in builders.items()
         }
         counts = [(name, future.result()) for name, future in futures.items()]
+    # Derived tables read their (small) source tables back instead of recomputing them.
+    for name, (build, sources) in (derived or {}).items():
+        inputs = [read_result(spark, out_dir, source) for source in sources]
+        counts.append((name, write_table(build(*inputs), out_dir, name, also_parquet)))
     _record_status(spark, out_dir, run_id, "complete", counts)
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
@@ -123,12 +132,12 @@ def promo_builders(threshold: float = 0.10, min_days: int = 2) -> dict[str, Call
 
 
 def pricing_builders(focal_pattern: str) -> dict[str, Callable]:
-    return {
-        "price_index": lambda df: pricing.price_index(df, focal_pattern),
-        "price_index_rollup": lambda df: pricing.price_index_rollup(
-            pricing.price_index(df, focal_pattern)
-        ),
-    }
+    return {"price_index": lambda df: pricing.price_index(df, focal_pattern)}
+
+
+PRICING_DERIVED: Derived = {
+    "price_index_rollup": (pricing.price_index_rollup, ("price_index",)),
+}
 
 
 def profile_builders() -> dict[str, Callable]:
@@ -139,12 +148,14 @@ def profile_builders() -> dict[str, Callable]:
         "profile_top_values": profile.profile_top_values,
         "profile_histogram": profile.profile_histogram,
         "profile_text_and_dates": profile.profile_text_and_dates,
-        "profile_alerts": lambda df: profile.profile_alerts(
-            profile.profile_columns(df), profile.profile_numeric(df)
-        ),
     }
 
 
+PROFILE_DERIVED: Derived = {
+    "profile_alerts": (profile.profile_alerts, ("profile_columns", "profile_numeric")),
+}
+
+
 def data_quality_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -185,7 +196,8 @@ def pricing_job(
 ) -> DataFrame:
     """Compute the focal supplier's price index and roll-up and write both tables."""
     return _write_all(
-        spark, lines, pricing_builders(focal_pattern), out_dir, also_parquet, materialize_lines
+        spark, lines, pricing_builders(focal_pattern), out_dir, also_parquet, materialize_lines,
+        PRICING_DERIVED,
     )
 
 
@@ -209,14 +221,18 @@ def run_all_kpis(
         **promo_builders(threshold, min_days),
         **pricing_builders(focal_pattern),
     }
-    return _write_all(spark, lines, builders, out_dir, also_parquet, materialize_lines)
+    return _write_all(
+        spark, lines, builders, out_dir, also_parquet, materialize_lines, PRICING_DERIVED
+    )
 
 
 def profile_job(
     spark: SparkSession, lines: DataFrame, out_dir: str, materialize_lines: bool = False
 ) -> DataFrame:
     """Profile every column of the normalised line table and write the seven profile tables."""
-    return _write_all(spark, lines, profile_builders(), out_dir, False, materialize_lines)
+    return _write_all(
+        spark, lines, profile_builders(), out_dir, False, materialize_lines, PROFILE_DERIVED
+    )
 
 
 STAGES = ("health", "promotions", "pricing", "profile")
@@ -246,6 +262,7 @@ def run_stages(
     if unknown:
         raise ValueError(f"unknown stages: {sorted(unknown)}")
     builders: dict[str, Callable] = {}
+    derived: Derived = {}
     if "health" in chosen:
         builders.update(data_quality_builders(extreme_price_factor))
     if "promotions" in chosen:
@@ -254,6 +271,10 @@ def run_stages(
         if not focal_pattern:
             raise ValueError("the pricing stage needs a focal supplier pattern")
         builders.update(pricing_builders(focal_pattern))
+        derived.update(PRICING_DERIVED)
     if "profile" in chosen:
         builders.update(profile_builders())
-    return _write_all(spark, lines, builders, out_dir, also_parquet, materialize_lines)
+        derived.update(PROFILE_DERIVED)
+    return _write_all(
+        spark, lines, builders, out_dir, also_parquet, materialize_lines, derived
+    )

@@ -135,13 +135,31 @@ PRICE_INDEX_ROLLUP_COLUMNS: list[tuple[str, str]] = [
     ("price_index_rollup", "double"),
 ]
 
-# Fixed schemas of the five KPI result tables, by table name.
+PROFILE_COLUMNS_COLUMNS: list[tuple[str, str]] = [
+    ("column_name", "string"),
+    ("data_type", "string"),
+    ("non_null", "bigint"),
+    ("missing", "bigint"),
+    ("distinct_values", "bigint"),
+]
+
+_PROFILE_STATISTICS = ["min", "max", "sum", "mean", "std", "p05", "p25", "p50", "p75", "p95"]
+PROFILE_NUMERIC_COLUMNS: list[tuple[str, str]] = (
+    [("column_name", "string")]
+    + [(c, "double") for c in _PROFILE_STATISTICS + ["skewness", "kurtosis"]]
+    + [("zeros", "bigint"), ("negatives", "bigint")]
+)
+
+# Fixed schemas of the tables that are read back by name: the five KPI result
+# tables, and the two profile tables other profile tables are derived from.
 RESULT_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "data_quality_store": _health_columns(STORE),
     "data_quality_supplier": _health_columns(SUPPLIER),
     "promo_summary": PROMO_SUMMARY_COLUMNS,
     "price_index": PRICE_INDEX_COLUMNS,
     "price_index_rollup": PRICE_INDEX_ROLLUP_COLUMNS,
+    "profile_columns": PROFILE_COLUMNS_COLUMNS,
+    "profile_numeric": PROFILE_NUMERIC_COLUMNS,
 }
 RESULT_SCHEMAS: dict[str, str] = {name: _ddl(cols) for name, cols in RESULT_COLUMNS.items()}
 LINE_SCHEMA = _ddl(LINE_COLUMNS)
