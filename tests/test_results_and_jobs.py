@@ -41,6 +41,13 @@ def test_run_all_kpis_writes_five_tables_and_reruns_cleanly(spark, scratch, data
     assert {r.table_name: r.row_count for r in status} == second
 
 
+def test_profile_job_writes_the_profile_tables(spark, scratch, data_root):
+    lines = read_lines(spark, os.path.join(data_root, "sf0.001"))
+    written = {r.table_name: r.row_count for r in jobs.profile_job(spark, lines, scratch).collect()}
+    assert set(written) == set(jobs.PROFILE_TABLES)
+    assert written["profile_columns"] == 14 and written["profile_numeric"] == 4
+
+
 def test_reload_matches_written_rows(spark, data_root):
     from tillscope.plans import catalog
 

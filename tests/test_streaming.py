@@ -91,7 +91,7 @@ def test_daily_pair_sales_stream(spark, scratch):
 
 
 def test_promo_days_stream(spark, scratch):
-    out = run_stream(spark, scratch, stream.start_promo_days_by_pair)
+    out = run_stream(spark, scratch, stream.start_promo_days_by_pair, stream.compact_promo_days_by_pair)
     pairs = promotions.pair_totals(promotions.day_totals(all_lines(spark)))
     assert_same(stream.current_promo_days_by_pair(spark, out), promotions.promo_days_by_pair(pairs))
 

@@ -43,7 +43,6 @@ FLAG_COLUMNS = ["missing_any", "dup_key", "neg_qty", "bad_rrp", "extreme_price"]
 _VALUE_FLAGS = ["missing_any", "neg_qty", "bad_rrp", "extreme_price"]
 
 ITEM_KEY = [STORE, SALE_DATE, ITEM]
-FALLBACK_KEY = [STORE, SALE_DATE, BARCODE, DESCRIPTION]
 _KEY_COLUMNS = ["_k_store", "_k_date", "_k_item", "_k_barcode", "_k_description"]
 
 HEALTH_WEIGHTS = {

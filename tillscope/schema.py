@@ -39,7 +39,6 @@ SOURCE_COLUMNS: list[tuple[str, str]] = [
     (SUPPLIER, "string"),
     (SALE_DATE, "date"),
 ]
-SOURCE_NAMES = [name for name, _ in SOURCE_COLUMNS]
 LINE_COLUMNS: list[tuple[str, str]] = SOURCE_COLUMNS + [(PRICE, "double")]
 LINE_NAMES = [name for name, _ in LINE_COLUMNS]
 

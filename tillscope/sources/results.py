@@ -74,16 +74,3 @@ def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
             raise
         return spark.createDataFrame([], schema)
-
-
-def table_written(spark: SparkSession, out_dir: str, name: str) -> bool:
-    """Whether result table ``name`` exists under ``out_dir``."""
-    try:
-        spark.read.schema(RESULT_SCHEMAS[name]).options(**CSV_READ_OPTIONS).csv(
-            table_dir(out_dir, name)
-        )
-        return True
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
-            raise
-        return False
