@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10_000
 MIN_HOT_ROWS = 100_000
+# Salt values for hot rows when the session's shuffle partition count is not a number.
+DEFAULT_SPREAD = 200
 
 
 def _matches(left: str, right: str, keys: list[str], null_safe: bool) -> Column:
@@ -53,7 +55,8 @@ def attach_key_values(
     false. Rows without a matching key get null values.
     """
     spark = rows.sparkSession
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = int(setting) if setting.isdigit() else DEFAULT_SPREAD
     total = per_key.select(F.sum(rows_column)).scalar()
     threshold = F.greatest(F.lit(float(min_hot_rows)), total / F.lit(float(max_hot_keys)))
     hot = per_key.where(F.col(rows_column) >= threshold).select(
