@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from tillscope.operators import profile
@@ -92,8 +93,6 @@ def test_price_index_reads_only_needed_columns(spark, data_root):
 
 
 def test_store_filter_reaches_the_scan(spark, data_root):
-    from pyspark.sql import functions as F
-
     lines = read_lines(spark, os.path.join(data_root, "sf0.001"))
     text = lines.where(F.col("Store_Name") == "X").select("RRP")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Store_Name), EqualTo(Store_Name,X)]" in text
@@ -114,3 +113,47 @@ def test_distinct_counts_treat_signed_zero_as_one_value(spark):
     got = {r.column_name: r for r in profile.profile_columns(lines).collect()}
     assert got["Quantity"].distinct_values == 2 and got["Quantity"].missing == 1
     assert got["Store_Name"].distinct_values == 1 and got["Date_Of_Sale"].distinct_values == 0
+
+
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window nodes of a physical plan text that have no partition columns."""
+    found = []
+    for line in plan.splitlines():
+        if "Window [" not in line or "WindowGroupLimit" in line:
+            continue
+        groups = line.split("], [")[1:]
+        if not groups:
+            continue
+        partition = groups[0].rstrip("]")
+        if len(groups) == 1 and (" ASC " in line.split("], [")[-1] or " DESC " in line.split("], [")[-1]):
+            found.append(line.strip())
+        elif len(groups) >= 2 and partition == "":
+            found.append(line.strip())
+    return found
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        "health_by_store",
+        "health_by_supplier",
+        "issue_rates_by_store",
+        "line_quality_flags",
+        "line_promo_flags",
+        "promo_summary",
+        "daily_pair_sales",
+        "price_index",
+        "profile_top_values",
+    ],
+)
+def test_line_level_reports_have_no_unpartitioned_window(spark, data_root, report):
+    df = getattr(catalog, report)(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not unpartitioned_windows(plan)
+
+
+def test_unpartitioned_window_detector(spark):
+    from pyspark.sql import Window
+
+    ranked = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(ranked._jdf.queryExecution().executedPlan().toString())
