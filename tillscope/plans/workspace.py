@@ -24,11 +24,17 @@ def shared_dir(spark: SparkSession) -> str:
     Raises on a cluster session without one; a local-mode session without
     one is given a new private folder, which all its executor threads share.
     """
-    context = spark.sparkContext
-    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions expose no context; only the setting can be read.
+        context = None
+    folder = (context.getCheckpointDir() if context else None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if folder:
         return folder
-    if context.master.startswith("local"):
+    if context is not None and context.master.startswith("local"):
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
         return context.getCheckpointDir()
     raise RuntimeError(
