@@ -157,3 +157,18 @@ def test_unpartitioned_window_detector(spark):
 
     ranked = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert unpartitioned_windows(ranked._jdf.queryExecution().executedPlan().toString())
+
+
+def test_numeric_profile_of_an_all_null_column(spark):
+    from tillscope.schema import SOURCE_COLUMNS
+    from tillscope.sources.pos import normalise_lines
+
+    schema = ", ".join(f"`{n}` {k}" for n, k in SOURCE_COLUMNS)
+    rows = [("S", "1", "B", "D", "C", "Dep", "Sub", "Sec", None, 1.0, 2.0, "Sup", None)] * 3
+    lines = normalise_lines(spark.createDataFrame(rows, schema))
+    got = {r.column_name: r for r in profile.profile_numeric(lines).collect()}
+    quantity = got["Quantity"]
+    assert quantity.min is None and quantity.p50 is None and quantity.std is None
+    assert (quantity.zeros, quantity.negatives) == (0, 0)
+    sales = got["Total_Sales"]
+    assert (sales.min, sales.p05, sales.p95, sales.skewness) == (1.0, 1.0, 1.0, None)
