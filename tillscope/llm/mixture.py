@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,10 @@ DOMAINS = ("good", "poor", "toxic")
 # Share of tokens each domain should have.
 TARGET_WEIGHTS = {"good": 0.87, "poor": 0.13, "toxic": 0.0}
 # The classifier is fitted on at most this many labelled documents, chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 6000
-WORD_BUCKETS = 1 << 15
+TRAINING_DOCUMENTS = 12_000
+# It looks at whether a text has each of the most common words of those documents.
+MAX_WORDS = 1 << 14
+MIN_DOCUMENTS = 20
 # Pull of the rates towards one, and the end of the descent.
 PULL = 0.02
 MAX_STEPS = 40
@@ -40,27 +42,30 @@ def label_domain() -> Column:
 
 
 def _words(text: str = "text") -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r]+"), "")
+    """Lower-case tokens: runs of characters between white space and sentence marks."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[ \t-\r.,;:]+"), "")
 
 
-def train(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
-    """The domain classifier, or None where the labels know fewer than two domains."""
+def train(docs: DataFrame, labels: DataFrame, min_documents: int = MIN_DOCUMENTS) -> PipelineModel | None:
+    """The domain classifier, or None where the labelled documents know fewer than two domains or share no words."""
     known = labels.where("doc_id is not null and quality is not null and toxic is not null")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     sample = sample.select("doc_id", label_domain().alias("domain"))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(_words().alias("words"), "domain")
-    if rows.select("domain").distinct().count() < 2:
+    common = rows.select(F.explode(F.array_distinct("words")).alias("word"), "domain").groupBy("word").count()
+    if rows.select("domain").distinct().count() < 2 or not common.where(F.col("count") >= min_documents).head(1):
         return None
     stages = [
-        HashingTF(numFeatures=WORD_BUCKETS, binary=True, inputCol="words", outputCol="counts"),
-        Normalizer(p=2.0, inputCol="counts", outputCol="features"),
-        LogisticRegression(family="multinomial", labelCol="domain", maxIter=30, regParam=1e-4),
+        CountVectorizer(
+            binary=True, minDF=min_documents, vocabSize=MAX_WORDS, inputCol="words", outputCol="features"
+        ),
+        LogisticRegression(family="multinomial", labelCol="domain", maxIter=30, regParam=1e-3, standardization=False),
     ]
     return Pipeline(stages=stages).fit(rows)
 
 
 def memberships(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """(doc_id, n_tokens, domains): white-space tokens of the whole text, and a probability for each domain.
+    """(doc_id, n_tokens, domains): tokens of the whole text, and a probability for each domain.
 
     Without a model every document counts as ``good``.
     """
