@@ -53,12 +53,14 @@ INLINE_TAGS = set(
 )
 # Tags that can hold regions of a page; the wrapper is made of these.
 REGION_TAGS = set("html body div section article main header table tbody tr td ul ol li center".split())
+VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 TEXT = "#text"
+DIGITS = str.maketrans("", "", "0123456789")
 
 
 @dataclass
 class Item:
-    """A tag or text of a wrapper: ``text`` is the digest of a fixed text, or empty for a slot."""
+    """A tag (with its first class name) or a text: ``text`` is the digest of a fixed text, empty for a slot."""
 
     tag: str
     text: str = ""
@@ -66,6 +68,10 @@ class Item:
     repeated: bool = False
     items: list[Item] = field(default_factory=list)
 
+    @property
+    def name(self) -> str:
+        return self.tag.partition(".")[0]
+
     def as_list(self) -> list:
         return [self.tag, self.text, self.optional, self.repeated, [i.as_list() for i in self.items]]
 
@@ -166,7 +172,9 @@ class Page(HTMLParser):
             if tag not in VOID_TAGS:
                 self._skipped.append(tag)
         elif tag in REGION_TAGS and tag != "html":
-            item = Item(tag)
+            # Numbers in class names tell pages apart, not their parts.
+            classes = (dict(attributes).get("class") or "").translate(DIGITS).split()
+            item = Item(".".join([tag, *classes[:1]]))
             self._open[-1].items.append(item)
             self._open.append(item)
             self._articles += tag in ARTICLE_TAGS
@@ -183,12 +191,12 @@ class Page(HTMLParser):
         if tag in INLINE_TAGS:
             return
         self._end_block()
-        if tag in [item.tag for item in self._open[1:]]:
+        if tag in [item.name for item in self._open[1:]]:
             while True:
                 closed = self._open.pop()
-                self._articles -= closed.tag in ARTICLE_TAGS
+                self._articles -= closed.name in ARTICLE_TAGS
                 closed.items = _fold(closed.items)
-                if closed.tag == tag:
+                if closed.name == tag:
                     break
 
     def handle_data(self, data: str) -> None:
@@ -202,11 +210,8 @@ class Page(HTMLParser):
         return Item("html", items=_fold(self.root.items))
 
 
-VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
-
-
 def _has_article(item: Item) -> bool:
-    return item.tag in ARTICLE_TAGS or any(map(_has_article, item.items))
+    return item.name in ARTICLE_TAGS or any(map(_has_article, item.items))
 
 
 def _texts(item: Item) -> Iterator[str]:
