@@ -47,19 +47,26 @@ def test_matches_plain_join_without_null_keys(spark):
     )
 
 
-def test_hot_rows_are_spread_over_tasks(spark):
+def most_hot_rows_in_a_task(spark, min_hot_rows: int) -> int:
     rows = build_rows(spark)
     per_key = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        got = attach_key_values(rows, per_key, ["a", "b"], "n", ["n"], min_hot_rows=50)
-        tasks = (
-            got.where(F.col("a") == "hot")
-            .select(F.spark_partition_id().alias("task"))
-            .distinct()
-            .count()
-        )
+        got = attach_key_values(rows, per_key, ["a", "b"], "n", ["n"], min_hot_rows=min_hot_rows)
+        hot = got.where((F.col("a") == "hot") & (F.col("n") == 1000))
+        return hot.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
-    assert tasks > 1
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+def test_hot_rows_stay_where_they_were_read(spark):
+    assert most_hot_rows_in_a_task(spark, min_hot_rows=50) < 400
+    # Without splitting, the shuffle brings all of them together.
+    assert most_hot_rows_in_a_task(spark, min_hot_rows=10_000) == 1000

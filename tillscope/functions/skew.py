@@ -9,10 +9,9 @@ to almost nothing and never look large.
 So keys are split by how many rows carry them. A key is hot when it holds at
 least ``max(min_hot_rows, total_rows / max_hot_keys)`` rows; there can be at
 most ``max_hot_keys`` such keys, so the hot keys' values are broadcast (a size
-bound that follows from the threshold) and joined map-side. The hot rows then
-travel through the shuffle join of the other keys with a salt that spreads
-them over all partitions and makes them match nothing there; every other row
-joins normally on its key.
+bound that follows from the threshold) and joined where the rows were read.
+Only the rows of the other keys are shuffled. Rows that can match nothing,
+because a key part is null, are not shuffled either.
 """
 
 from __future__ import annotations
@@ -24,8 +23,6 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10_000
 MIN_HOT_ROWS = 100_000
-# Salt values for hot rows when the session's shuffle partition count is not a number.
-DEFAULT_SPREAD = 200
 
 
 def _matches(left: str, right: str, keys: list[str], null_safe: bool) -> Column:
@@ -54,36 +51,22 @@ def attach_key_values(
     ``rows`` carry that key. Keys compare null-safe unless ``null_safe`` is
     false. Rows without a matching key get null values.
     """
-    spark = rows.sparkSession
-    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = int(setting) if setting.isdigit() else DEFAULT_SPREAD
     total = per_key.select(F.sum(rows_column)).scalar()
     threshold = F.greatest(F.lit(float(min_hot_rows)), total / F.lit(float(max_hot_keys)))
     hot = per_key.where(F.col(rows_column) >= threshold).select(
         *keys, *[F.col(v).alias(f"_hot_{v}") for v in values], F.lit(True).alias("_hot")
     )
-    cold = per_key.where(F.col(rows_column) < threshold).select(
-        *keys, *values, F.lit(0).alias("_salt")
-    )
+    cold = per_key.where(F.col(rows_column) < threshold).select(*keys, *values)
     # At most max_hot_keys rows by the choice of threshold.
     tagged = rows.alias("r").join(F.broadcast(hot).alias("h"), _matches("r", "h", keys, null_safe), "left")
-    tagged = tagged.select(
-        *[F.col(f"r.{c}") for c in rows.columns],
-        *[F.col(f"h._hot_{v}") for v in values],
-        F.coalesce(F.col("h._hot"), F.lit(False)).alias("_hot"),
-    )
-    # A salt that is stable under task retries (row position within its input split) spreads
-    # the hot rows; salt 0 is reserved for the other keys, so salted rows match nothing.
-    salted = tagged.withColumn(
-        "_salt",
-        F.when(
-            F.col("_hot"),
-            F.pmod(F.monotonically_increasing_id(), F.lit(spread)) + 1,
-        ).otherwise(F.lit(0)),
+    stays = F.col("h._hot").isNotNull()
+    if not null_safe:
+        stays = stays | reduce(Column.__or__, [F.col(f"r.{k}").isNull() for k in keys])
+    in_place = tagged.where(stays).select(
+        *[F.col(f"r.{c}") for c in rows.columns], *[F.col(f"h._hot_{v}").alias(v) for v in values]
     )
-    condition = _matches("t", "c", keys, null_safe) & (F.col("t._salt") == F.col("c._salt"))
-    joined = salted.alias("t").join(cold.alias("c"), condition, "left")
-    return joined.select(
-        *[F.col(f"t.{c}") for c in rows.columns],
-        *[F.coalesce(F.col(f"t._hot_{v}"), F.col(f"c.{v}")).alias(v) for v in values],
+    shuffled = tagged.where(~stays).select(*[F.col(f"r.{c}") for c in rows.columns]).alias("t")
+    joined = shuffled.join(cold.alias("c"), _matches("t", "c", keys, null_safe), "left").select(
+        *[F.col(f"t.{c}") for c in rows.columns], *[F.col(f"c.{v}").alias(v) for v in values]
     )
+    return in_place.unionByName(joined)

@@ -304,7 +304,8 @@ def profile_histogram(lines: DataFrame, bins: int = 10) -> DataFrame:
     placed = values.join(F.broadcast(bounds), "column_name").withColumn("_g", guess)
     g = F.col("_g")
     fixed = (
-        F.when((g > 1) & (v < lower(g)), g - 1)
+        F.when(F.col("w") == 0, g)
+        .when((g > 1) & (v < lower(g)), g - 1)
         .when((g < bins) & (v >= upper(g)), g + 1)
         .otherwise(g)
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillscope.operators import health, insights, pricing, profile, promotions
 from tillscope.plans import jobs
 from tillscope.plans.workspace import fresh_output_dir, job_output_dir
-from tillscope.sources import exports
+from tillscope.sources import delivered, exports
 from tillscope.sources.pos import read_lines, table_path
 from tillscope.sources.results import read_result, table_dir
 
@@ -67,12 +67,49 @@ def load_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the written line table.
     """
     files, rows = _export_tables(spark, tables_dir)
-    out_dir = job_output_dir(spark, "export_lines")
-    exports.rejected_files(files).write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
-    exports.load_exports(files, rows).write.mode("overwrite").parquet(f"{out_dir}/lines")
+    out_dir = fresh_output_dir(spark, "export_lines")
+    exports.rejected_files(files).write.parquet(f"{out_dir}/rejected_files")
+    exports.load_exports(files, rows).write.parquet(f"{out_dir}/lines")
     return spark.read.parquet(f"{out_dir}/lines")
 
 
+def _delivered_cells(spark: SparkSession, tables_dir: str, formats: tuple[str, ...], out_dir: str) -> DataFrame:
+    """Parse the delivered files once, list the unusable ones, and return the stored cells."""
+    files = spark.read.parquet(f"{tables_dir}/sales_files.parquet")
+    delivered.parse_files(files, formats).write.mode("overwrite").parquet(f"{out_dir}/cells")
+    cells = spark.read.parquet(f"{out_dir}/cells")
+    delivered.unusable_files(cells).write.mode("overwrite").parquet(f"{out_dir}/unusable_files")
+    return cells
+
+
+def load_export_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of all delivered text and Parquet files, each read by its own header."""
+    formats = delivered.TEXT_FORMATS + delivered.PARQUET_FORMATS
+    return delivered.delivered_lines(
+        _delivered_cells(spark, tables_dir, formats, fresh_output_dir(spark, "delivered_exports"))
+    )
+
+
+def load_sales_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of all delivered workbooks, each read by its own header."""
+    return delivered.delivered_lines(
+        _delivered_cells(
+            spark, tables_dir, delivered.WORKBOOK_FORMATS, fresh_output_dir(spark, "delivered_workbooks")
+        )
+    )
+
+
+def sales_files_to_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the five KPI tables from the lines of all delivered files; returns store health."""
+    out_dir = job_output_dir(spark, "delivered_kpis")
+    cells = _delivered_cells(spark, tables_dir, delivered.ALL_FORMATS, out_dir)
+    jobs.run_all_kpis(
+        spark, delivered.delivered_lines(cells), out_dir, FOCAL_PATTERN, DISCOUNT_THRESHOLD, PROMO_MIN_DAYS,
+        EXTREME_PRICE_FACTOR, materialize_lines=True,
+    )
+    return read_result(spark, out_dir, "data_quality_store")
+
+
 # ---- data health -----------------------------------------------------------
 
 
@@ -357,6 +394,7 @@ def run_all_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
         DISCOUNT_THRESHOLD,
         PROMO_MIN_DAYS,
         EXTREME_PRICE_FACTOR,
+        materialize_lines=True,
     )
 
 

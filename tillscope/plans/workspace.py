@@ -29,8 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
     except Exception:
         # Remote (Spark Connect) sessions expose no context; only the setting can be read.
         context = None
-    folder = (context.getCheckpointDir() if context else None) or spark.conf.get(
-        "spark.checkpoint.dir", None
+    # The setting itself comes first: Spark adds a new random part to it in every session.
+    folder = spark.conf.get("spark.checkpoint.dir", None) or (
+        context.getCheckpointDir() if context else None
     )
     if folder:
         return folder

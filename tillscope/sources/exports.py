@@ -95,7 +95,8 @@ def _raw_fields(files: DataFrame, rows: DataFrame) -> DataFrame:
     positions = with_header_positions(files).select(
         "file_id", *position_columns, F.lit(True).alias("_accepted")
     )
-    per_file = positions.join(rows_per_file, "file_id")
+    # Refused files are listed too, so that the rows of a large one are dropped where they were read.
+    per_file = rows_per_file.join(positions, "file_id", "left")
     attached = attach_key_values(
         rows, per_file, ["file_id"], "_file_rows", [*position_columns, "_accepted"], null_safe=False
     )

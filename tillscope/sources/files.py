@@ -124,7 +124,8 @@ def load_sales(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     """Load a line export (file or directory) into the canonical line table.
 
     ``fmt`` overrides the extension (useful for directories): one of 'csv',
-    'parquet' or 'workbook'.
+    'parquet' or 'workbook'. All files of a directory are read by one header;
+    where headers differ from file to file, use ``load_export_folder``.
     """
     reader = fmt or detect_format(path)
     if reader == "csv":
@@ -138,3 +139,10 @@ def load_sales(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     else:
         raise ValueError(f"Unsupported format: {reader}")
     return normalise(raw)
+
+
+def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Load every export below ``path``, each file by its own header, into the canonical line table."""
+    from tillscope.sources.delivered import delivered_lines, files_in_folder, parse_files
+
+    return delivered_lines(parse_files(files_in_folder(spark, path)))

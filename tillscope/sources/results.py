@@ -46,13 +46,14 @@ def write_table(df: DataFrame, out_dir: str, name: str, also_parquet: bool = Fal
     The count is observed while the table is written, so it costs no extra
     pass. With a Parquet copy, the Parquet table is written first and the CSV
     is written from it, so both hold exactly the same rows without caching
-    and without computing the table twice.
+    and without computing the table twice. A Parquet copy left by an earlier
+    run is replaced even when none is asked for, so the formats never disagree.
     """
     observed = Observation(f"rows_{name}")
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     csv_dir = table_dir(out_dir, name)
-    if also_parquet:
-        parquet_dir = table_dir(out_dir, name, "parquet")
+    parquet_dir = table_dir(out_dir, name, "parquet")
+    if also_parquet or _is_written(df.sparkSession, parquet_dir):
         counted.write.mode("overwrite").parquet(parquet_dir)
         df.sparkSession.read.parquet(parquet_dir).write.mode("overwrite").options(
             **CSV_WRITE_OPTIONS
@@ -62,6 +63,14 @@ def write_table(df: DataFrame, out_dir: str, name: str, also_parquet: bool = Fal
     return int(observed.get["rows"])
 
 
+def _is_written(spark: SparkSession, parquet_dir: str) -> bool:
+    try:
+        spark.read.parquet(parquet_dir)
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """Reload a written result table with its fixed schema.
 

@@ -129,7 +129,7 @@ def _canonical_rows(file_name: str, content: bytes) -> list[tuple]:
     from tillscope.sources.files import resolve_aliases
 
     if not file_name.lower().endswith(".xlsx"):
-        return []
+        raise ValueError(f"{file_name}: the legacy .xls format can't be read; save it as .xlsx")
     rows = workbook_rows(content)
     if not rows:
         return []
@@ -156,8 +156,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def scan_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """Rows of every workbook under ``path`` as raw text in the 13 canonical columns.
 
-    ``path`` may be one file or a folder; files whose extension is not .xlsx
-    (case ignored) give no rows.
+    ``path`` may be one file or a folder; files that are no workbooks give no
+    rows, and a legacy ``.xls`` file stops the load with an error naming it.
     """
     files = (
         spark.read.format("binaryFile")

@@ -90,4 +90,6 @@ def loaded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def loaded_rejected_files(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every file refused so far because of its extension."""
-    return _read(spark, os.path.join(out_dir, "rejected_files"), REJECTED_SCHEMA)
+    # A file whose rows came in several batches was listed by each of them.
+    listed = _read(spark, os.path.join(out_dir, "rejected_files"), REJECTED_SCHEMA)
+    return listed.dropDuplicates(["file_id"])
