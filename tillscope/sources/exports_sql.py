@@ -61,7 +61,7 @@ def _raw(c: str) -> str:
 def _parsed(c: str, kind: str) -> str:
     if kind == "double":
         return (
-            f"CASE WHEN regexp_full_match(\"{c}\", '{NUMBER_PATTERN[1:-1]}') "
+            f"CASE WHEN regexp_full_match(\"{c}\", '{NUMBER_PATTERN}') "
             f"THEN TRY_CAST(\"{c}\" AS DOUBLE) END"
         )
     if kind == "date":
