@@ -45,75 +45,97 @@ class MergeReplay:
         self._ranks = ranks
         self._words = regex.compile(pattern)
         self._tokens = {rank: token for token, rank in ranks.items()}
-
-    def replay(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of every word."""
+        # No token: it stands between words and in place of bytes that a token took in.
+        self._none = max(ranks.values()) + 1
+        self._size = self._none + 1
+        # Every pair of tokens that can merge, as one number, and what it merges to.
+        self._pairs = {
+            ranks[token[:i]] * self._size + ranks[token[i:]]: rank
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        }
+        self._bytes = np.array([ranks[bytes([i])] for i in range(256)])
+        # The same for pairs of single bytes; those that never merge have no token.
+        pairs = (self._bytes[:, None] * self._size + self._bytes).ravel().tolist()
+        self._byte_pairs = np.array([self._pairs.get(pair, self._none) for pair in pairs])
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """Ids of every word, as little-endian 32-bit integers."""
         ranks = self._ranks
         whole = [ranks.get(word) for word in words]
-        parts = [word for word, rank in zip(words, whole) if rank is None]
-        merged = iter(self._replay_parts(parts))
-        return [next(merged) if rank is None else [rank] for rank in whole]
-
-    def _replay_parts(self, words: list[bytes]) -> list[list[int]]:
-        ranks = self._ranks
-        # One sequence for all words: None ends a word, and a token's later bytes become "".
-        tokens: list[bytes | None] = [None]
-        starts = []
-        for word in words:
-            starts.append(len(tokens))
-            tokens.extend([word[i : i + 1] for i in range(len(word))])
-            tokens.append(None)
+        merged = iter(self._replay_parts([word for word, rank in zip(words, whole) if rank is None]))
+        return [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
+
+    def _index(self, text: np.ndarray, ends: np.ndarray) -> dict[int, list[int]]:
+        """Where the pairs of neighbouring bytes stand, by the rank they merge at."""
+        found = self._byte_pairs[text[:-1].astype(np.int64) * 256 + text[1:]]
+        found[ends[ends < len(found)]] = found[ends[1:] - 1] = self._none
+        order = np.argsort(found, kind="stable")
+        order = order[: np.searchsorted(found[order], self._none)]
+        ranks, starts = np.unique(found[order], return_index=True)
+        return {rank: places.tolist() for rank, places in zip(ranks.tolist(), np.split(order, starts[1:]))}
+
+    def _replay_parts(self, words: list[bytes]) -> list[bytes]:
+        if not words:
+            return []
+        # One sequence for all words, with a gap before each and at the end.
+        text = np.frombuffer(b"\0" + b"\0".join(words) + b"\0", np.uint8)
+        gaps = np.cumsum([0] + [len(word) + 1 for word in words])
+        places = self._index(text, gaps)
+        sequence = self._bytes[text]
+        sequence[gaps] = none = self._none
+        tokens = sequence.tolist()
         before = list(range(-1, len(tokens) - 1))
         after = list(range(1, len(tokens) + 1))
+        merges, size = self._pairs.get, self._size
 
-        places: dict[int, list[int]] = {}
-
-        def note(left: int, right: int) -> int | None:
-            """Index the pair at ``left``; its rank, or None if it never merges."""
-            first, second = tokens[left], tokens[right]
-            if first is None or second is None:
-                return None
-            rank = ranks.get(first + second)
-            if rank is not None:
-                places.setdefault(rank, []).append(left)
-            return rank
-
-        for i in range(1, len(tokens) - 1):
-            note(i, i + 1)
         waiting = list(places)
         heapq.heapify(waiting)
         while waiting:
             rank = heapq.heappop(waiting)
-            here = sorted(places.pop(rank, ()))
+            here = places.pop(rank)
+            here.sort()
             for count, left in enumerate(here):
-                right = after[left] if tokens[left] else 0
-                if not right or tokens[right] is None or ranks.get(tokens[left] + tokens[right]) != rank:
+                right = after[left]
+                if tokens[left] == none or merges(tokens[left] * size + tokens[right]) != rank:
                     continue  # an earlier merge took one of the two
-                tokens[left] += tokens[right]
-                tokens[right] = b""
-                following = after[right]
+                tokens[left] = rank
+                tokens[right] = none
+                previous, following = before[left], after[right]
                 after[left] = following
                 before[following] = left
                 lower = False
-                for made, pair in ((note(before[left], left), before[left]), (note(left, following), left)):
-                    if made is not None:
+                for place, pair in (
+                    (previous, tokens[previous] * size + rank),
+                    (left, rank * size + tokens[following]),
+                ):
+                    made = merges(pair)
+                    if made is None:
+                        continue
+                    if made in places:
+                        places[made].append(place)
+                    else:
+                        places[made] = [place]
                         heapq.heappush(waiting, made)
-                        lower = lower or made <= rank
+                    lower = lower or made < rank
                 if lower:
                     # A pair that ranks before this one appeared: it goes first.
+                    if rank not in places:
+                        heapq.heappush(waiting, rank)
                     places.setdefault(rank, []).extend(here[count + 1 :])
-                    heapq.heappush(waiting, rank)
                     break
-        return [
-            [ranks[t] for t in tokens[start : start + len(word)] if t] for start, word in zip(starts, words)
-        ]
+        merged = np.array(tokens)
+        kept = merged != none
+        ends = (4 * np.cumsum(kept)[gaps]).tolist()
+        ids = merged[kept].astype("<u4").tobytes()
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece of text, as little-endian 32-bit integers."""
         split = [self._words.findall(piece) for piece in pieces]
         words = list(set(chain.from_iterable(split)))
-        ids = self.replay([w.encode("utf-8", "surrogatepass") for w in words])
-        known = {w: np.array(i, "<u4").tobytes() for w, i in zip(words, ids)}
+        known = dict(zip(words, self.replay([w.encode("utf-8", "surrogatepass") for w in words])))
         return [b"".join([known[w] for w in found]) for found in split]
 
     def decode(self, ids: np.ndarray) -> bytes:
