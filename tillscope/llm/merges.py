@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
@@ -30,6 +31,8 @@ from tillscope.llm.storage import free_name
 # Where byte-level vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Bytes of text, or token ids, that a task works on at once.
+RUN_SIZE = 2_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,7 +47,6 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
         self._words = regex.compile(pattern)
-        self._tokens = {rank: token for token, rank in ranks.items()}
         # No token: it stands between words and in place of bytes that a token took in.
         self._none = max(ranks.values()) + 1
         self._size = self._none + 1
@@ -86,8 +88,8 @@ class MergeReplay:
         sequence = self._bytes[text]
         sequence[gaps] = none = self._none
         tokens = sequence.tolist()
-        before = list(range(-1, len(tokens) - 1))
         after = list(range(1, len(tokens) + 1))
+        before = [-1, 0, *after[:-2]]
         merges, size = self._pairs.get, self._size
 
         waiting = list(places)
@@ -138,22 +140,26 @@ class MergeReplay:
         known = dict(zip(words, self.replay([w.encode("utf-8", "surrogatepass") for w in words])))
         return [b"".join([known[w] for w in found]) for found in split]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids.tolist()))
-
 
 # One encoder per worker process and vocabulary, so that later tasks know the words of earlier ones.
-_ENCODERS: dict[int, tuple[MergeReplay, PieceEncoder]] = {}
+_ENCODERS: dict[int, PieceEncoder] = {}
 
 
-def _encoder(ranks: dict[bytes, int]) -> tuple[MergeReplay, PieceEncoder]:
+def _encoder(ranks: dict[bytes, int]) -> PieceEncoder:
     key = hash(frozenset(ranks.items()))
     if key not in _ENCODERS:
-        replay = MergeReplay(ranks)
-        _ENCODERS[key] = replay, PieceEncoder(replay.encode_pieces)
+        _ENCODERS[key] = PieceEncoder(MergeReplay(ranks).encode_pieces)
     return _ENCODERS[key]
 
 
+def _runs(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs of about ``RUN_SIZE``, so that a batch of long texts needs little memory at once."""
+    run_of_row = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // RUN_SIZE
+    starts = np.flatnonzero(np.diff(run_of_row, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def _ranks_of(spark: SparkSession, tokenizer_dir: str | None):
     """The vocabulary file, read once here and sent to the executors (about a megabyte)."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -168,11 +174,11 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, column: str = "ids
     """
     ranks = _ranks_of(docs.sparkSession, tokenizer_dir)
     column = free_name(docs, column)
+    at = docs.columns.index("text")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)[1]
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
+        encoder = _encoder(ranks.value)
+        for batch in chain.from_iterable(_runs(b, pc.binary_length(b.column(at))) for b in batches):
             texts = [t or "" for t in batch.column(at).to_pylist()]
             encoded = list(encoder.encode(texts))
             ends = np.cumsum([0] + [len(e) // 4 for e in encoded], dtype=np.int64)
@@ -190,14 +196,15 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None, column: str = "
     """``encoded`` with the bytes its ids stand for in a new column ``decoded``."""
     ranks = _ranks_of(encoded.sparkSession, tokenizer_dir)
     name = free_name(encoded, "decoded")
+    at = encoded.columns.index(column)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay = _encoder(ranks.value)[0]
-        for batch in batches:
-            ids = batch.column(batch.schema.get_field_index(column))
+        tokens = {rank: token for token, rank in ranks.value.items()}
+        for batch in chain.from_iterable(_runs(b, pc.list_value_length(b.column(at))) for b in batches):
+            ids = batch.column(at)
             ends = ids.offsets.to_numpy()
             values = ids.values.to_numpy(zero_copy_only=False)
-            texts = [replay.decode(values[a:b]) for a, b in zip(ends, ends[1:])]
+            texts = [b"".join(map(tokens.__getitem__, values[a:b].tolist())) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, name])
 
     return encoded.mapInArrow(add, StructType([*encoded.schema.fields, StructField(name, BinaryType())]))

@@ -18,7 +18,7 @@ LOOSE_SPACE = re.compile(r" (?!\S)")
 PIECE_START = re.compile(r" (?=\S)")
 # Texts are handled in runs of about this many characters, and about this many pieces are remembered.
 RUN_CHARACTERS = 4_000_000
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class PieceEncoder:
