@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["pos_lines", "export_files", "export_rows"]
+TABLES = ["pos_lines", "promo_calendar", "export_files", "export_rows"]
 
 
 def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:

@@ -148,12 +148,12 @@ def line_promo_flags(
     )
 
 
-def pair_promo_uplift(daily: DataFrame) -> DataFrame:
+def pair_promo_uplift(daily: DataFrame, *more: Column) -> DataFrame:
     """Per pair: mean daily units on baseline and promotion days, day counts and uplift.
 
     An absent side has mean 0. The uplift is (promo - baseline) / baseline,
     only when the baseline is positive, both sides have at least two days and
-    promotion units are not zero.
+    promotion units are not zero. ``more`` are further aggregates per pair.
     """
     promo, base = F.col("promo"), ~F.col("promo")
     per_pair = daily.groupBy(STORE, ITEM).agg(
@@ -161,6 +161,7 @@ def pair_promo_uplift(daily: DataFrame) -> DataFrame:
         zero_if_null(F.avg(F.when(promo, F.col("units")))).alias("promo_units"),
         F.count_if(promo).alias("promo_days_count"),
         F.count_if(base).alias("baseline_days_count"),
+        *more,
     )
     b, p = F.col("baseline_units"), F.col("promo_units")
     gated = (

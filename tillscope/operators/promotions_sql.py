@@ -235,3 +235,46 @@ OVER_DISCOUNTED_SKUS_SQL = _top(
     "Store_Name, Item_Code, Description, Supplier, promo_uplift_pct, avg_discount_depth_all",
     "avg_discount_depth_all >= 0.25::DOUBLE AND promo_uplift_pct <= 0.10::DOUBLE",
 )
+
+PROMO_SUMMARY_BY_WEEK_SQL = f"""
+WITH {_LINES},
+weeks AS (
+    SELECT DISTINCT Store_Name, Item_Code, date_trunc('week', day)::DATE AS week
+    FROM (
+        SELECT Store_Name, Item_Code, unnest(generate_series(starts_on, ends_on, INTERVAL 1 DAY)) AS day
+        FROM promo_calendar WHERE Store_Name IS NOT NULL AND Item_Code IS NOT NULL
+    )
+),
+kept AS (
+    SELECT d.*, w.week
+    FROM daily d JOIN weeks w
+      ON w.Store_Name = d.Store_Name AND w.Item_Code = d.Item_Code
+     AND w.week = date_trunc('week', d.Date_Of_Sale)
+),
+totals AS (
+    SELECT Store_Name, Item_Code, count(DISTINCT week) AS promo_weeks,
+           coalesce(avg(units) FILTER (WHERE NOT promo), 0)::DOUBLE AS baseline_units,
+           coalesce(avg(units) FILTER (WHERE promo), 0)::DOUBLE AS promo_units,
+           count(*) FILTER (WHERE promo) AS promo_days_count,
+           count(*) FILTER (WHERE NOT promo) AS baseline_days_count
+    FROM kept GROUP BY Store_Name, Item_Code
+)
+SELECT *, CASE WHEN baseline_units > 0 AND promo_days_count >= 2 AND baseline_days_count >= 2
+                    AND promo_units <> 0
+               THEN (promo_units - baseline_units) / baseline_units END AS promo_uplift_pct
+FROM totals
+"""
+
+PROMO_PLAN_CHECK_SQL = f"""
+WITH {_LINES},
+plans AS (SELECT *, row_number() OVER () AS plan FROM promo_calendar)
+SELECT any_value(c.promo_id) AS promo_id, any_value(c.Store_Name) AS Store_Name,
+       any_value(c.Item_Code) AS Item_Code, any_value(c.planned_discount) AS planned_discount,
+       count(DISTINCT f.Date_Of_Sale) AS sale_days,
+       count(DISTINCT f.Date_Of_Sale) FILTER (WHERE f.promo_line) AS promo_days,
+       avg(f.depth) AS actual_discount
+FROM plans c LEFT JOIN flagged f
+  ON f.Store_Name = c.Store_Name AND f.Item_Code = c.Item_Code
+ AND f.Date_Of_Sale BETWEEN c.starts_on AND c.ends_on
+GROUP BY c.plan
+"""

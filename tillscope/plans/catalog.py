@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import health, insights, pricing, profile, promotions
+from tillscope.operators import health, insights, pricing, profile, promo_plans, promotions
 from tillscope.plans import jobs
 from tillscope.plans.workspace import fresh_output_dir, job_output_dir
 from tillscope.sources import delivered, exports
@@ -218,6 +218,20 @@ def pair_promo_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promotions.pair_promo_uplift(daily_pair_sales(spark, tables_dir))
 
 
+def _promo_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "promo_calendar"))
+
+
+def promo_summary_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Promotion uplift of each pair over the weeks in which its store planned to promote the item."""
+    return promo_plans.promo_summary_by_week(daily_pair_sales(spark, tables_dir), _promo_calendar(spark, tables_dir))
+
+
+def promo_plan_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every planned promotion with the days it sold, the days it ran and the discount it gave."""
+    return promo_plans.promo_plan_check(_days(spark, tables_dir), _promo_calendar(spark, tables_dir))
+
+
 def sku_baseline_promo_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: mean daily price on baseline days and on promotion days across stores."""
     return promotions.sku_baseline_promo_price(daily_pair_sales(spark, tables_dir))
