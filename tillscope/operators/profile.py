@@ -354,26 +354,30 @@ def profile_text_and_dates(lines: DataFrame) -> DataFrame:
     return _explode_rows(one_row, structs)
 
 
+def zero_counts(lines: DataFrame) -> DataFrame:
+    """(column_name, zeros) for every numeric column with values."""
+    values = _long_values(lines, NUMERIC_COLUMNS, "double")
+    return values.groupBy("column_name").agg(F.count_if(F.col("value") == 0).alias("zeros"))
+
+
 def profile_alerts(columns: DataFrame, numeric: DataFrame) -> DataFrame:
-    """Columns that are constant, unique, largely missing or largely zero."""
-    rows = F.col("non_null") + F.col("missing")
-    base = columns.select("column_name", "distinct_values", "missing", rows.alias("n_rows"))
-    constant = base.where(F.col("distinct_values") <= 1).select(
-        "column_name",
-        F.lit("constant").alias("alert"),
-        F.col("distinct_values").cast("double").alias("value"),
-    )
-    unique = base.where(F.col("distinct_values") == F.col("n_rows")).select(
-        "column_name", F.lit("unique").alias("alert"), F.lit(1.0).alias("value")
-    )
-    share = F.try_divide(F.col("missing").cast("double"), F.col("n_rows"))
-    missing = base.where(share >= 0.5).select(
-        "column_name", F.lit("missing").alias("alert"), share.alias("value")
-    )
+    """Columns that are constant, unique, largely missing or largely zero.
+
+    Of ``numeric`` only the number of zeros is used, so ``zero_counts`` does
+    where the numeric profile isn't needed otherwise.
+    """
+    distinct, rows = F.col("distinct_values"), F.col("non_null") + F.col("missing")
+    missing_share = F.try_divide(F.col("missing").cast("double"), rows)
     zero_share = F.try_divide(F.col("zeros").cast("double"), F.col("non_null"))
-    zeros = (
-        numeric.join(columns.select("column_name", "non_null"), "column_name")
-        .where(zero_share >= 0.5)
-        .select("column_name", F.lit("zeros").alias("alert"), zero_share.alias("value"))
-    )
-    return constant.unionByName(unique).unionByName(missing).unionByName(zeros)
+    alerts = {
+        "constant": (distinct <= 1, distinct.cast("double")),
+        "unique": (distinct == rows, F.lit(1.0)),
+        "missing": (missing_share >= 0.5, missing_share),
+        "zeros": (zero_share >= 0.5, zero_share),
+    }
+    found = [
+        F.when(raised, F.struct(F.lit(alert).alias("alert"), value.alias("value")))
+        for alert, (raised, value) in alerts.items()
+    ]
+    known = columns.join(numeric.select("column_name", "zeros"), "column_name", "left")
+    return known.select("column_name", F.inline(F.array_compact(F.array(*found))))

@@ -392,7 +392,7 @@ def profile_text_and_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns that are constant, unique, largely missing or largely zero."""
     lines = _lines(spark, tables_dir)
-    return profile.profile_alerts(profile.profile_columns(lines), profile.profile_numeric(lines))
+    return profile.profile_alerts(profile.profile_columns(lines), profile.zero_counts(lines))
 
 
 # ---- jobs ------------------------------------------------------------------
