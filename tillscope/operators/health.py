@@ -307,3 +307,20 @@ def health_by_store(lines: DataFrame, extreme_price_factor: float = 10.0) -> Dat
 def health_by_supplier(lines: DataFrame, extreme_price_factor: float = 10.0) -> DataFrame:
     """One row per supplier; the flags use every line, with or without a supplier."""
     return group_health(lines, SUPPLIER, extreme_price_factor)
+
+
+def health_by_week(lines: DataFrame, extreme_price_factor: float = 10.0) -> DataFrame:
+    """Health of every store and supplier per week of sale, weeks named by their Monday.
+
+    Scores as in ``group_health`` with a name's week as the group, so
+    consistency compares over all weeks of all stores, or of all suppliers.
+    The flags use every line; lines without a date or name are in no row.
+    """
+    week = F.date_trunc("week", SALE_DATE).cast("date")
+    tables = []
+    for entity, name in {"store": STORE, "supplier": SUPPLIER}.items():
+        known = F.col(name).isNotNull() & F.col(SALE_DATE).isNotNull()
+        group = F.when(known, F.struct(F.col(name).alias("name"), week.alias("week_start")))
+        scored = group_health(lines.withColumn("name_week", group), "name_week", extreme_price_factor)
+        tables.append(scored.select(F.lit(entity).alias("entity"), "name_week.*", *scored.columns[1:]))
+    return tables[0].unionByName(tables[1])

@@ -150,6 +150,11 @@ def health_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.health_by_supplier(_lines(spark, tables_dir), EXTREME_PRICE_FACTOR)
 
 
+def health_by_store_and_supplier_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store and supplier health per week of sale, to see whether data quality improves."""
+    return health.health_by_week(_lines(spark, tables_dir), EXTREME_PRICE_FACTOR)
+
+
 def worst_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten stores with the lowest data health score."""
     return insights.worst_stores(health_by_store(spark, tables_dir), n=10)
