@@ -138,7 +138,8 @@ def line_promo_flags(
     status = pairs.where(F.col(STORE).isNotNull() & F.col(ITEM).isNotNull()).select(
         *PAIR, "line_n", F.col("on_promo").alias("_pair_on_promo")
     )
-    flagged = lines.select(*id_columns, *PAIR, *line_promo_columns(threshold))
+    others = [c for c in id_columns if c not in PAIR]
+    flagged = lines.select(*others, *PAIR, *line_promo_columns(threshold))
     joined = attach_key_values(flagged, status, PAIR, "line_n", ["_pair_on_promo"], null_safe=False)
     return joined.select(
         *id_columns,
