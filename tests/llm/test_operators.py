@@ -112,6 +112,16 @@ def test_merge_replay_matches_the_public_encoder(docs):
         assert bytes(row.decoded) == (row.source or "").encode()
 
 
+@needs_tokenizers
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    encoder = merges.MergeReplay(merges.read_ranks(f"{TOKENIZERS}/{merges.RANK_FILE}"))
+    pieces = [["qwertzu asdfgh", "asdfgh"], ["yxcvbnm"], ["asdfgh", "qwertzu asdfgh", ""]]
+    remembered = [encoder.encode_pieces(p) for p in pieces]
+    monkeypatch.setattr(merges, "REMEMBERED_WORDS", 1)
+    assert [encoder.encode_pieces(p) for p in pieces] == remembered
+    assert [encoder.encode_pieces(p) for p in pieces] == remembered
+
+
 @needs_tokenizers
 def test_token_files_give_back_every_document(spark, docs, scratch):
     wavelet.write_shards(docs, f"{scratch}/shards", shard_tokens=500)

@@ -33,6 +33,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Bytes of text, or token ids, that a task works on at once.
 RUN_SIZE = 2_000_000
+# Words whose ids an encoder remembers: about 150 MB.
+REMEMBERED_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,6 +49,7 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
         self._words = regex.compile(pattern)
+        self._known: dict[str, bytes] = {}
         # No token: it stands between words and in place of bytes that a token took in.
         self._none = max(ranks.values()) + 1
         self._size = self._none + 1
@@ -136,9 +139,14 @@ class MergeReplay:
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece of text, as little-endian 32-bit integers."""
         split = [self._words.findall(piece) for piece in pieces]
-        words = list(set(chain.from_iterable(split)))
-        known = dict(zip(words, self.replay([w.encode("utf-8", "surrogatepass") for w in words])))
-        return [b"".join([known[w] for w in found]) for found in split]
+        used = set(chain.from_iterable(split))
+        known = self._known
+        new = list(used - known.keys())
+        known.update(zip(new, self.replay([w.encode("utf-8", "surrogatepass") for w in new])))
+        encoded = [b"".join([known[w] for w in found]) for found in split]
+        if len(known) > REMEMBERED_WORDS:
+            self._known = {word: known[word] for word in used}
+        return encoded
 
 
 # One encoder per worker process and vocabulary, so that later tasks know the words of earlier ones.
