@@ -11,6 +11,7 @@ from conftest import table_folders
 from tillscope.plans import catalog
 
 SQL_MODULES = [
+    "tillscope.operators.cleaning_sql",
     "tillscope.operators.health_sql",
     "tillscope.operators.promotions_sql",
     "tillscope.operators.pricing_sql",

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import health, insights, pricing, profile, promo_plans, promotions
+from tillscope.operators import cleaning, health, insights, pricing, profile, promo_plans, promotions
 from tillscope.plans import jobs
 from tillscope.plans.workspace import fresh_output_dir, job_output_dir
 from tillscope.sources import delivered, exports
@@ -49,6 +49,15 @@ def load_pos_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lines(spark, tables_dir)
 
 
+def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the line table with re-sent lines once and one spelling per name; returns the written table."""
+    out_dir = fresh_output_dir(spark, "clean_lines")
+    cleaning.distinct_lines(_lines_with_id(spark, tables_dir)).write.parquet(f"{out_dir}/distinct_lines")
+    lines = spark.read.parquet(f"{out_dir}/distinct_lines")
+    cleaning.unify_spellings(lines, cleaning.spelling_corrections(lines)).write.parquet(f"{out_dir}/lines")
+    return spark.read.parquet(f"{out_dir}/lines")
+
+
 def map_export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted export file and canonical column: the raw header that feeds it, and its position."""
     files, _ = _export_tables(spark, tables_dir)
