@@ -226,6 +226,24 @@ def test_main_text_of_pages(spark):
     }
 
 
+def _texts_of_pages(spark, *pages: str, host: str = "http://a") -> list[str]:
+    rows = [(i, f"{host}/{i}", html) for i, html in enumerate(pages)]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_template_lines_inside_articles_are_removed(spark):
+    # Made-up pages; the stories of the second host lie beside the articles.
+    legal = "<div class='small'>All rights reserved</div>"
+    pages = [f"<article><h1>Title {i}</h1><p>Story {i}</p>{legal}<p>Get our app</p></article>" for i in range(3)]
+    assert _texts_of_pages(spark, *pages) == [f"Title {i}\nStory {i}" for i in range(3)]
+    pages = [f"<div>The long story of day {i}</div><article>No {i}</article>" for i in range(3)]
+    assert _texts_of_pages(spark, *pages) == [f"The long story of day {i}\nNo {i}" for i in range(3)]
+    pages = [f"<form id='page'><div>Whole page {i}</div><div class='menu'>Menu</div></form>" for i in range(3)]
+    assert _texts_of_pages(spark, *pages) == [f"Whole page {i}" for i in range(3)]
+    assert _texts_of_pages(spark, "<article>Copy</article>", "<article>Copy</article>") == ["Copy", "Copy"]
+
+
 def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK_BITS", 4)
     monkeypatch.setattr(vector_join, "SPLIT_BITS", 2)
