@@ -244,6 +244,17 @@ def test_template_lines_inside_articles_are_removed(spark):
     assert _texts_of_pages(spark, "<article>Copy</article>", "<article>Copy</article>") == ["Copy", "Copy"]
 
 
+def test_texts_that_only_some_pages_have_stay(spark):
+    # Made-up pages: one has a region of its own, one nothing but such a region.
+    body = "<div>Slogan</div><div class='body'><p>First {0}<p>Second {0}</div>"
+    update = "<div class='update'><p>Correction</p></div>"
+    pages = [body.format(1), body.format(2) + update, "<div>Slogan</div><div class='brief'><p>One paragraph</p></div>"]
+    expected = ["First 1\nSecond 1", "First 2\nSecond 2\nCorrection", "One paragraph"]
+    assert _texts_of_pages(spark, *pages) == expected
+    assert _texts_of_pages(spark, *pages[:2]) == expected[:2]
+    assert _texts_of_pages(spark, "<p>Alone", "<div>Other", host="no scheme") == ["Alone", "Other"]
+
+
 def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK_BITS", 4)
     monkeypatch.setattr(vector_join, "SPLIT_BITS", 2)

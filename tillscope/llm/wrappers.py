@@ -105,7 +105,8 @@ def _align_all(a: list[Item], b: list[Item], one_page: bool) -> list[Item]:
         if kind == "equal":
             out.extend(_align(x, y, one_page) for x, y in zip(a[a1:a2], b[b1:b2]))
         else:
-            out.extend(a[a1:a2] + b[b1:b2])
+            # Only some pages have these regions, so none of their texts is on every page.
+            out.extend(item if one_page else _loosen(item) for item in a[a1:a2] + b[b1:b2])
     return _fold(out)
 
 
