@@ -255,6 +255,23 @@ def test_texts_that_only_some_pages_have_stay(spark):
     assert _texts_of_pages(spark, "<p>Alone", "<div>Other", host="no scheme") == ["Alone", "Other"]
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<head><title>T</title><body><article><p>Text</article>", "Text"),
+        ("<head><title>T</title><article><p>Text</article>", "Text"),
+        ("<head><title>T</title>Text", "Text"),
+        ("<article><p class=notice>x<p>One<p>Two</article>", "One\nTwo"),
+        ("<article><p class=notice>x<div>One</div></article>", "One"),
+        ("<article><ul><li class=ad>x<ul><li>y</ul><li>One</ul>Two</article>", "One\nTwo"),
+        ("<article><table><tr class=ad><td>x<tr><td class=ad>y<td>One</table>Two</article>", "One\nTwo"),
+        ("<article><div><nav>x</div>One</article>", "One"),
+    ],
+)
+def test_elements_end_without_their_end_tags(html, text):
+    assert wrappers.main_text(html) == text
+
+
 def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK_BITS", 4)
     monkeypatch.setattr(vector_join, "SPLIT_BITS", 2)

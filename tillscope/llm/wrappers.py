@@ -55,6 +55,22 @@ INLINE_TAGS = set(
 # Tags that can hold regions of a page; the wrapper is made of these and of regions with a hint.
 REGION_TAGS = set("div section article main header table tbody tr td ul ol li center".split())
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
+# Tags that leave an open head open.
+HEAD_TAGS = set("base link meta noscript script style template title".split())
+CELLS, ROWS = {"td", "th"}, {"td", "th", "tr", "caption", "colgroup"}
+ROW_GROUPS = ROWS | {"tbody", "thead", "tfoot"}
+# Start tags that end open elements: which ones, and the elements they don't reach out of.
+ENDED_BY = {
+    tag: [({"p"}, CELLS)]
+    for tag in (
+        "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+        "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+    )
+}
+ENDED_BY["li"].append(({"li"}, {"ul", "ol", "menu"}))
+ENDED_BY |= {tag: [({"p"}, CELLS), ({"dt", "dd"}, {"dl"})] for tag in ("dt", "dd")}
+ENDED_BY |= {tag: [(CELLS, {"table"})] for tag in CELLS} | {"tr": [(ROWS, {"table"})]}
+ENDED_BY |= {tag: [(ROW_GROUPS, {"table"})] for tag in ("tbody", "thead", "tfoot")}
 # In front of the tag of a region whose name hints at no main text.
 HINT = "!"
 # Regions further down count as part of the one they are in.
@@ -188,7 +204,23 @@ class Page(HTMLParser):
                 self._regions.pop()
                 self._articles -= tag in ARTICLE_TAGS
 
+    def _close_before(self, tag: str) -> None:
+        """Close the elements that HTML ends at the start of ``tag`` without an end tag."""
+        if self._open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._close_from(len(self._open) - 1)
+        for ended, within in ENDED_BY.get(tag, ()):
+            first = None
+            for place in range(len(self._open) - 1, -1, -1):
+                if self._open[place][0] in within:
+                    break
+                if self._open[place][0] in ended:
+                    first = place
+            if first is not None:
+                self._close_from(first)
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self._open:
+            self._close_before(tag)
         if tag in ("html", "body"):
             return
         inline = tag in INLINE_TAGS
@@ -232,6 +264,8 @@ class Page(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._close_from(len(self._open) - 1)
         if not self._skipped:
             self._words.append(data)
 
