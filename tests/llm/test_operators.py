@@ -272,6 +272,15 @@ def test_elements_end_without_their_end_tags(html, text):
     assert wrappers.main_text(html) == text
 
 
+def test_names_that_only_resemble_those_of_menus_lose_no_text(spark):
+    # Made-up pages with generated ids and layout classes.
+    heading = "<h2 id='how-to-search'>How to search</h2><section id='search'>Type a word</section>"
+    assert wrappers.main_text(f"<article>{heading}</article>") == "How to search\nType a word"
+    assert wrappers.main_text("<div class='content-with-sidebar'>Text</div><div class='sidebar'>x</div>") == "Text"
+    pages = [f"<div>Site</div><div class='search'>Guide number {i}<div class='ad'>{i}</div></div>" for i in range(3)]
+    assert _texts_of_pages(spark, *pages) == [f"Guide number {i}" for i in range(3)]
+
+
 def test_similar_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK_BITS", 4)
     monkeypatch.setattr(vector_join, "SPLIT_BITS", 2)

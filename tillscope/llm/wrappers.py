@@ -47,6 +47,8 @@ SKIPPED_NAMES = set(
 # Class names such as "has-sidebar" describe a layout, not the content.
 LAYOUT_WORDS = {"has", "no", "with", "without"}
 ARTICLE_TAGS = {"article", "main"}
+# Their ids are often made from their words.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Tags that only style or link words; all others begin and end a block of text.
 INLINE_TAGS = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -185,11 +187,13 @@ class Page(HTMLParser):
         for name, value in attributes:
             if name == "hidden":
                 return True
+            if name == "id" and (tag in HEADINGS or tag == "section" and self._articles):
+                continue
             if name in ("class", "id", "role") and value:
                 for word in value.lower().replace("_", "-").split():
                     parts = word.split("-")
                     found = parts[0] in SKIPPED_NAMES or parts[-1] in SKIPPED_NAMES
-                    if found and parts[0] not in LAYOUT_WORDS and not (self._articles and "header" in parts):
+                    if found and LAYOUT_WORDS.isdisjoint(parts) and not (self._articles and "header" in parts):
                         return True
         return False
 
