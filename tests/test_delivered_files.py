@@ -40,6 +40,14 @@ def test_each_file_is_read_by_its_own_header(spark, scratch):
     assert [r.file_name.rsplit("/", 1)[1] for r in refused] == ["four.parquet"]
 
 
+def test_long_field_is_read_whole(spark, scratch):
+    # A made-up delivery with one very long description.
+    with open(f"{scratch}/long.csv", "w", encoding="utf-8") as file:
+        file.write(f"Store,SKU,Qty,Description\nA,1,2,{'x' * 200_000}\nA,2,3,short\n")
+    lines = load_export_folder(spark, scratch).select("Item_Code", "Description").collect()
+    assert sorted((r.Item_Code, len(r.Description)) for r in lines) == [("1", 200_000), ("2", 5)]
+
+
 def test_legacy_workbook_stops_the_load(spark, scratch):
     with open(f"{scratch}/old.xls", "wb") as file:
         file.write(b"legacy")

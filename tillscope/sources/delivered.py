@@ -14,6 +14,7 @@ import datetime as dt
 import io
 import os
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -57,6 +58,7 @@ def _table(extension: str, content: bytes) -> tuple[list[str], list[list[str | N
         rows = workbook_rows(content)
     else:
         text = content.decode("utf-8-sig")
+        csv.field_size_limit(sys.maxsize)  # the reader refuses longer fields than this, at first 131,072 characters
         rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
     if not rows:
         return [], []
