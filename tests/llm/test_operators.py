@@ -180,6 +180,15 @@ def test_mixture_meets_its_targets_on_held_out_documents(spark):
     assert mixture.draw_mixture(docs, labels.limit(0)).count() == 600
 
 
+def test_no_document_of_an_unwanted_domain_is_read(spark):
+    rows = [(i, 100, [0.02, 0.0, 0.98] if i % 4 == 0 else [0.97, 0.02, 0.01]) for i in range(400)]
+    members = spark.createDataFrame([*rows, (400, 0, [0.0, 0.0, 1.0])], "doc_id long, n_tokens long, domains array<double>")
+    rates = {r.doc_id: r.rate for r in members.select("doc_id", mixture.fit_rates(members).alias("rate")).collect()}
+    assert all(rates[i] == 0 if i % 4 == 0 else rates[i] > 0.9 for i in range(400)) and rates[400] == 1
+    toxic = members.where("doc_id % 4 = 0 and n_tokens > 0")
+    assert {r.rate for r in toxic.select(mixture.fit_rates(toxic).alias("rate")).collect()} == {0.0}
+
+
 def test_longest_url_rule_decides(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow")], "host string, path string, verdict string"

@@ -4,7 +4,8 @@ A classifier trained on labelled documents gives every document a probability
 for each domain. Document rates (how often a document should be read) are then
 fitted so that the expected token totals of the domains meet their targets: a
 least-squares problem over all documents, with rates between zero and a limit
-and a mild pull towards one. Projected gradient descent solves it on the
+and a mild pull towards one. Documents that mostly belong to a domain with a
+target of zero are left out altogether. Projected gradient descent solves it on the
 cluster: each step needs one aggregation, and a document's rate follows from
 its probabilities and the steps' few residuals.
 """
@@ -83,31 +84,40 @@ def fit_rates(members: DataFrame, weights: dict[str, float] = TARGET_WEIGHTS, ma
     """The fitted rate as an expression over ``members`` (columns n_tokens and domains).
 
     The targets are sized so that the first domain keeps all of its tokens; the
-    others shrink or grow around it. Documents without tokens keep rate one, as
-    does everything when the first domain has no tokens.
+    others shrink or grow around it. A target of zero is a constraint: documents
+    that belong to such domains by more than half have rate zero, and the first
+    domain's target counts the tokens of the others only. Documents without
+    tokens keep rate one, as do all that may stay when the first domain has no
+    tokens among them.
     """
     tokens = F.col("n_tokens").cast("double")
     share = [F.col("domains")[d] for d in range(len(DOMAINS))]
-    totals = list(members.agg(*[F.sum(tokens * s) for s in share]).first())
     wanted = [weights[d] for d in DOMAINS]
+    unwanted = reduce(Column.__add__, [s for s, w in zip(share, wanted) if w == 0], F.lit(0.0)) > 0.5
+
+    def final(rate: Column) -> Column:
+        return F.when(F.col("n_tokens") <= 0, 1.0).when(unwanted, 0.0).otherwise(rate)
+
+    totals = list(members.agg(*[F.sum(tokens * s) for s in share]).first())
+    free = members.where(~unwanted)
+    reached = list(free.agg(*[F.sum(tokens * s) for s in share]).first())
     corpus = sum(t or 0.0 for t in totals)
-    if not totals[0]:
-        return F.lit(1.0)
-    targets = [w * totals[0] / wanted[0] for w in wanted]
+    if not reached[0]:
+        return final(F.lit(1.0))
+    targets = [w * reached[0] / wanted[0] for w in wanted]
     scale = [max(t, 1e-6 * corpus) for t in totals]
 
     rate = F.lit(1.0)
     step = 1 / (1 + PULL)
-    reached = totals
     for _ in range(MAX_STEPS):
         residuals = [(r - t) / s for r, t, s in zip(reached, targets, scale)]
         slope = reduce(Column.__add__, [s * r for s, r in zip(share, residuals)])
         moved = rate * (1 - step * PULL) + step * PULL - slope * step
         rate = F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), moved))
-        before, reached = reached, list(members.agg(*[F.sum(tokens * s * rate) for s in share]).first())
+        before, reached = reached, list(free.agg(*[F.sum(tokens * s * rate) for s in share]).first())
         if all(abs(a - b) <= TOLERANCE * corpus for a, b in zip(before, reached)):
             break
-    return F.when(F.col("n_tokens") > 0, rate).otherwise(F.lit(1.0))
+    return final(rate)
 
 
 def document_rates(docs: DataFrame, labels: DataFrame, max_rate: float = 2.0) -> DataFrame:
