@@ -7,10 +7,10 @@ output where the output itself is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import host_quality, merges, mixture, placement, simhash, vector_join, wavelet, wrappers
+from tillscope.llm import host_quality, merges, mixture, placement, secret_scan, simhash, vector_join, wavelet, wrappers
 from tillscope.llm.storage import Scratch
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -74,3 +74,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vector_join.similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many each fixed pattern finds, and where all of them are."""
+    found = secret_scan.scan_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+    def place(s: Column) -> Column:
+        return F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(F.array_join(F.transform(by_pattern, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("secrets", place), ",").alias("spans"),
+    )
