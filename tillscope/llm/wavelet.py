@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillscope.llm.pieces import PieceEncoder, as_ids
+from tillscope.llm.pieces import PieceEncoder, as_ids, encode_as_lines
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 21
-# Bits between two entries of a plane's table of counts.
+# Pieces of text whose ids a task remembers: about 150 MB.
+REMEMBERED_PIECES = 1_000_000
+# Bits between two entries of a plane's table of counts: a whole number of 64-bit words.
 COUNT_BITS = 512
 
 SHARD_SCHEMA = (
@@ -48,14 +51,17 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, counts = [], []
-        for level in reversed(range(max(int(ids.max(initial=0)).bit_length(), 1))):
-            bits = (ids >> level) & 1 == 1
-            planes.append(np.packbits(bits, bitorder="little").tobytes())
-            padded = np.zeros(-(-len(bits) // COUNT_BITS) * COUNT_BITS, bool)
-            padded[: len(bits)] = bits
-            ones = np.cumsum(padded.reshape(-1, COUNT_BITS).sum(axis=1))
+        levels = max(int(ids.max(initial=0)).bit_length(), 1)
+        ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)
+        for level in reversed(range(levels)):
+            bits = (ids & ids.dtype.type(1 << level)).astype(bool)
+            plane = np.packbits(bits, bitorder="little")
+            planes.append(plane.tobytes())
+            blocks = np.zeros((-(-len(bits) // COUNT_BITS), COUNT_BITS // 8), np.uint8)
+            blocks.reshape(-1)[: len(plane)] = plane
+            ones = np.cumsum(np.bitwise_count(blocks.view(np.uint64)).sum(axis=1))
             counts.append(np.concatenate([[0], ones]).astype("<u4").tobytes())
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
         return cls(len(ids), planes, counts)
 
     @property
@@ -128,14 +134,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order: the rearrangements undone from the last plane up."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, plane in reversed(list(enumerate(self.planes))):
             bits = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.size, bitorder="little").view(bool)
             above = np.empty_like(ids)
-            above[~bits] = ids[: self._zeros[level]]
-            above[bits] = ids[self._zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~bits)] = ids[: self._zeros[level]]
+            above[np.flatnonzero(bits)] = ids[self._zeros[level] :] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
             ids = above
-        return ids
+        return ids.astype(np.uint32)
 
 
 _ENCODERS: dict[int, PieceEncoder] = {}
@@ -149,11 +155,10 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
 
-        def encode_new(pieces: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in found]
+        def encode_texts(texts: list[str]) -> list[list[int]]:
+            return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        _ENCODERS[key] = PieceEncoder(encode_new)
+        _ENCODERS[key] = PieceEncoder(partial(encode_as_lines, encode_texts), REMEMBERED_PIECES)
     return _ENCODERS[key]
 
 
