@@ -66,6 +66,23 @@ def test_host_that_mostly_fails_loses_its_good_documents(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(100, 200))
 
 
+def test_host_rates_are_shrunk_and_count_any_failure(spark):
+    good = " ".join(f"w{i}" for i in range(50))
+    bad = ["short", " ".join(["one two three four five six seven eight"] * 5), good.replace("w", "$#"), f"{good}\n" * 9]
+    # Of ten documents, host "mixed" has nine that fail, each rule at most five of them.
+    texts = {"mixed": [bad[0]] * 4 + [bad[1]] * 3 + [bad[2]] * 2 + [good], "clean": [good] * 20, None: [good] * 9 + [bad[0]]}
+    rows = [(h, t) for h, own in texts.items() for t in own]
+    measured = host_quality.measure(spark.createDataFrame(rows, "source string, text string"))
+    found = {r.host: r for r in host_quality.host_verdicts(measured, "source").collect()}
+    failures, sizes = np.array([9, 0, 1]), np.array([10, 20, 10])
+    mean, spread = failures.sum() / sizes.sum(), (failures / sizes).var()
+    weight = max(mean * (1 - mean) / spread - 1, 1)
+    expected = (failures + mean * weight) / (sizes + weight)
+    assert [found[h].any_rate for h in texts] == pytest.approx(expected.tolist())
+    assert [found[h].host_failed for h in texts] == [True, False, False]
+    assert host_quality.host_verdicts(measured.limit(0), "source").count() == 0
+
+
 @pytest.mark.parametrize("crowd", [1, 64])
 def test_fingerprint_groups_match_all_pairs(spark, crowd):
     rng = np.random.default_rng(5)
@@ -157,8 +174,20 @@ def test_placement_is_even_and_stable(docs):
     assert max(shares.values()) - min(shares.values()) <= 1
     placed = placement.place(docs, names)
     assert placed.columns == [*docs.columns, "shard"] and placed.count() == len(TEXTS)
-    fewer = placement.lookup_table(names[:-1])
-    assert len(fewer) < len(placement.lookup_table(names))
+    owners = placement.lookup_table(names)
+    for row in placed.collect():
+        key = F.xxhash64("text") if row.doc_id is None else F.xxhash64("doc_id")
+        (hashed,) = docs.where(F.col("doc_id").eqNullSafe(F.lit(row.doc_id)) & F.col("text").eqNullSafe(F.lit(row.text))).select(key).first()
+        assert row.shard == names[owners[hashed % len(owners)]]
+    assert {r.shard for r in placement.place(docs, ["a,b", "c"]).collect()} <= {"a,b", "c"}
+    assert placement.place(docs.limit(0), names).count() == 0
+
+
+def test_documents_of_other_shards_stay_when_one_goes():
+    names = [f"shard {i}" for i in range(64)]
+    before, after = placement.lookup_table(names), placement.lookup_table(names[:20] + names[21:])
+    others = [(names[a], (names[:20] + names[21:])[b]) for a, b in zip(before, after) if names[a] != "shard 20"]
+    assert sum(a != b for a, b in others) < 0.03 * len(others)
 
 
 def test_mixture_meets_its_targets_on_held_out_documents(spark):
@@ -246,6 +275,10 @@ def test_template_lines_inside_articles_are_removed(spark):
     legal = "<div class='small'>All rights reserved</div>"
     pages = [f"<article><h1>Title {i}</h1><p>Story {i}</p>{legal}<p>Get our app</p></article>" for i in range(3)]
     assert _texts_of_pages(spark, *pages) == [f"Title {i}\nStory {i}" for i in range(3)]
+    # Headings that every recipe has stay, also at its start; the line after the last own text goes.
+    recipe = "<article><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil {0} minutes</p>" + legal + "</article>"
+    kept = "Ingredients\n{0} eggs\nMethod\nBoil {0} minutes"
+    assert _texts_of_pages(spark, *[recipe.format(i) for i in range(5)]) == [kept.format(i) for i in range(5)]
     pages = [f"<div>The long story of day {i}</div><article>No {i}</article>" for i in range(3)]
     assert _texts_of_pages(spark, *pages) == [f"The long story of day {i}\nNo {i}" for i in range(3)]
     pages = [f"<form id='page'><div>Whole page {i}</div><div class='menu'>Menu</div></form>" for i in range(3)]

@@ -1,16 +1,20 @@
 """Quality rules per document, and verdicts on whole hosts.
 
 Every document is measured against simple rules. Failures are then counted per
-host (the site or source a document came from), and each host's failure rate is
-shrunk towards the rate of all hosts with a beta prior fitted to the hosts
-themselves, so that a host with three documents is not judged on three
-documents. Documents of hosts that mostly fail go too, even those that pass.
+host (the site or source a document came from): documents that are too short,
+repeat themselves, repeat lines or are full of symbols, and documents that fail
+any of these. Each rate is shrunk towards the rate of all hosts with a beta
+prior fitted to the hosts themselves, so that a host with three documents is
+not judged on three documents. Where most documents fail a rule, those that
+pass go too.
 
 Everything is a Spark expression; no Python runs on the rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,9 @@ from tillscope.llm.storage import Scratch, free_name
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
+# These two count against the host only.
+MAX_SYMBOL_PERCENT = 10
+MAX_DUP_LINE_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
 # A host goes when its shrunk failure rate is above this: more of it fails than passes.
 MAX_HOST_RATE = 0.5
@@ -56,7 +63,7 @@ def measure(docs: DataFrame, name: str = "measured") -> DataFrame:
 
     Fields: n_words, word_chars (code points in words), n_symbols, n_dup_lines
     (lines with a word that equal an earlier line), n_repeat_words (words in
-    eight-word windows found at least twice) and base_failed. Null and empty
+    eight-word windows found at least twice), n_lines (lines with a word) and base_failed. Null and empty
     texts have no words and fail.
     """
     text, words, hashes, lines = (free_name(docs, n) for n in ("plain_text", "words", "windows", "lines"))
@@ -82,6 +89,7 @@ def measure(docs: DataFrame, name: str = "measured") -> DataFrame:
         (F.length(text) - F.length(_without(F.col(text), SYMBOLS))).cast("bigint").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
         repeated.alias("n_repeat_words"),
+        F.size(lines).cast("bigint").alias("n_lines"),
     )
     measured = split.select(*[docs[c] for c in docs.columns], fields.alias(name))
     failed = (F.col(f"{name}.n_words") < MIN_WORDS) | (
@@ -91,13 +99,21 @@ def measure(docs: DataFrame, name: str = "measured") -> DataFrame:
 
 
 def host_verdicts(measured: DataFrame, host: str, name: str = "measured") -> DataFrame:
-    """(host, n_docs, short_rate, repeated_rate, host_failed) for every host of a measured table.
+    """One row per host of a measured table: host, n_docs, a rate for each rule, any_rate and host_failed.
 
     The rates are posterior means under a beta prior whose mean and spread are
-    those of the hosts' own rates. Documents without a host share the host null.
+    those of the hosts' own rates. A host fails if any_rate is above
+    ``MAX_HOST_RATE``. Documents without a host share the host null.
     """
-    short = F.col(f"{name}.n_words") < MIN_WORDS
-    rules = {"short": short, "repeated": F.col(f"{name}.base_failed") & ~short}
+    m = {c: F.col(f"{name}.{c}") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "base_failed")}
+    short = m["n_words"] < MIN_WORDS
+    rules = {
+        "short": short,
+        "repeated": m["base_failed"] & ~short,
+        "symbols": 100 * m["n_symbols"] > MAX_SYMBOL_PERCENT * m["word_chars"],
+        "dup_lines": 100 * m["n_dup_lines"] > MAX_DUP_LINE_PERCENT * m["n_lines"],
+    }
+    rules["any"] = reduce(Column.__or__, list(rules.values()))
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("n_docs"), *[F.count_if(rule).alias(rule_name) for rule_name, rule in rules.items()]
     )
@@ -117,7 +133,7 @@ def host_verdicts(measured: DataFrame, host: str, name: str = "measured") -> Dat
         # Method of moments; hosts that all agree are trusted as much as a hundred documents.
         weight = F.when(spread > 0, F.greatest(mean * (1 - mean) / spread - 1, F.lit(1.0))).otherwise(F.lit(100.0))
         rates[r] = (F.col(r) + mean * weight) / (F.col("n_docs") + weight)
-    failed = (rates["short"] > MAX_HOST_RATE) | (rates["repeated"] > MAX_HOST_RATE)
+    failed = rates["any"] > MAX_HOST_RATE
     return judged.select(
         "host", "n_docs", *[rate.alias(f"{r}_rate") for r, rate in rates.items()], failed.alias("host_failed")
     )

@@ -62,7 +62,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule inputs and verdict of every document, hosts considered."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     measured = Scratch(spark, "quality-rules").store(host_quality.measure(docs).drop("text"))
-    return host_quality.judge(measured, "source").select("doc_id", "measured.*")
+    judged = host_quality.judge(measured, "source").withColumn("measured", F.col("measured").dropFields("n_lines"))
+    return judged.select("doc_id", "measured.*")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

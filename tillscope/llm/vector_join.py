@@ -20,11 +20,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillscope.functions.skew import attach_key_values
 from tillscope.llm.components import connected_components
 from tillscope.llm.storage import Scratch
 
@@ -34,6 +35,9 @@ BLOCK_BITS = 9  # 512 vectors in a block
 SPLIT_BITS = 5  # an interval is split into 32
 # Projections are rounded; boxes this much further apart than epsilon are still compared.
 SLACK = 1e-6
+# Vectors and groups with this many rows at least are joined where the rows are, in a table of so many at most.
+MIN_HOT_ROWS = 100
+MAX_HOT_VECTORS = 1000
 
 
 def comparable_vectors(vectors: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def comparable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _projected(distinct: DataFrame) -> DataFrame:
+def _projected(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """``distinct`` with ``at``: each unit vector along the leading principal directions of all of them.
 
     Shorter vectors are filled up with zeros for this; they are never compared
@@ -56,19 +60,19 @@ def _projected(distinct: DataFrame) -> DataFrame:
     if rows < 2:
         return distinct.withColumn("at", F.array_repeat(F.lit(0.0), 1))
     exact = F.transform("embedding", lambda x: x.cast("double"))
+    filled = F.concat(exact, F.array_repeat(F.lit(0.0), width - F.size("embedding")))
     # Scaling by the largest component first keeps squares of tiny and huge numbers in range.
-    largest = F.array_max(F.transform(exact, lambda x: F.abs(x)))
-    scaled = distinct.withColumn("scaled", F.transform(exact, lambda x: x / largest))
-    norm = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    filled = F.concat(F.transform("scaled", lambda x: x / norm), F.array_repeat(F.lit(0.0), width - F.size("embedding")))
-    ready = scaled.withColumn("unit", array_to_vector(filled)).drop("scaled")
+    by_largest = Normalizer(p=float("inf"), inputCol="filled", outputCol="scaled")
+    by_length = Normalizer(p=2.0, inputCol="scaled", outputCol="unit")
+    scaled = by_length.transform(by_largest.transform(distinct.withColumn("filled", array_to_vector(filled))))
+    ready = scratch.store(scaled.drop("filled", "scaled"))
     model = PCA(k=min(DIRECTIONS, width), inputCol="unit", outputCol="leading").fit(ready)
     return model.transform(ready).withColumn("at", vector_to_array("leading")).drop("unit", "leading")
 
 
 def _sequence(distinct: DataFrame, epsilon: float, scratch: Scratch) -> DataFrame:
     """The vectors in epsilon grid order, each with its ``place`` and its ``block``."""
-    projected = _projected(distinct).withColumn("width", F.size("embedding"))
+    projected = _projected(distinct, scratch).withColumn("width", F.size("embedding"))
     cells = F.transform("at", lambda x: F.floor(x / epsilon))
     ordered = (
         projected.withColumn("cells", cells)
@@ -199,12 +203,17 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     known = known.join(groups.withColumnRenamed("node", "place"), "place", "left").withColumn(
         "component", F.coalesce("component", "place")
     )
-    smallest = known.groupBy("component").agg(F.min("first_id").alias("smallest"))
-    known = known.join(smallest, "component").select(
-        "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "smallest"
+    known = scratch.store(known)
+    smallest = known.groupBy("component").agg(F.min("first_id").alias("smallest"), F.count("*").alias("size"))
+    known = attach_key_values(known, smallest, ["component"], "size", ["smallest"], min_hot_rows=MIN_HOT_ROWS).select(
+        "label", "embedding", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "smallest"
     )
     component = F.coalesce("smallest", "vec_id")
-    return vectors.join(known, ["label", "embedding"], "left").select(
+    joined = attach_key_values(
+        vectors, scratch.store(known), ["label", "embedding"], "copies", ["n_links", "smallest"], null_safe=False,
+        max_hot_keys=MAX_HOT_VECTORS, min_hot_rows=MIN_HOT_ROWS,
+    )
+    return joined.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         component.alias("component_id"),

@@ -8,7 +8,8 @@ these are then aligned per host.
 
 The wrapper tells where a host keeps its content. Articles are the content if
 most of the varying text lies in them; otherwise it is the whole page. Fixed
-texts are template and never belong to it, inside articles or outside. Names
+texts are template: outside articles everywhere, inside them only before and
+after the article's own text, since all recipes may have the same headings. Names
 such as "sidebar" or "comments" mark a region as no main text, unless the
 wrapper shows that the host keeps its content there. Menus, footers and asides
 that have a tag of their own never belong to the main text.
@@ -159,6 +160,7 @@ class Page(HTMLParser):
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str]] = []
+        self.headings: set[int] = set()  # which of the blocks are headings
         self._root = Item("")
         self._owners: list[Item] = []
         # Open elements, and the open regions among them.
@@ -176,6 +178,8 @@ class Page(HTMLParser):
         self._words = []
         if text:
             item, place = self._regions[-1]
+            if any(tag in HEADINGS for tag, _ in self._open):
+                self.headings.add(len(self.blocks))
             self.blocks.append((text, place))
             self._owners.append(item)
 
@@ -424,10 +428,17 @@ def main_text(html: str | None, rules: str | None = None) -> str:
     """
     page = Page(html)
     known = _read_rules(rules) if rules else content_rules(page.wrapper())
-    free = [(text, place) for text, place in page.blocks if known.judge(place)[0]]
-    inside = [(text, place) for text, place in free if known.judge(place)[1]]
-    kept = inside or free
-    return "\n".join(text for text, place in kept if place not in known.fixed or _digest(text) not in known.fixed[place])
+    free = [i for i, (_, place) in enumerate(page.blocks) if known.judge(place)[0]]
+    inside = [i for i in free if known.judge(page.blocks[i][1])[1]]
+    fixed = {i for i in free if _digest(page.blocks[i][0]) in known.fixed.get(page.blocks[i][1], ())}
+    if inside:
+        own = [n for n, i in enumerate(inside) if i not in fixed]
+        # A heading that all articles begin with belongs to the text after it.
+        first = next((n for n, i in enumerate(inside) if i not in fixed or i in page.headings), 0)
+        kept = inside[first : own[-1] + 1] if own else []
+    else:
+        kept = [i for i in free if i not in fixed]
+    return "\n".join(page.blocks[i][0] for i in kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
