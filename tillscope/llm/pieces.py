@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from itertools import compress
 
 import numpy as np
 
@@ -20,34 +19,6 @@ PIECE_START = re.compile(r" (?=\S)")
 # Texts are handled in runs of about this many characters, and about this many pieces are remembered by default.
 RUN_CHARACTERS = 4_000_000
 REMEMBERED = 200_000
-# A piece that can't join with a line break beside it: visible text, single line breaks inside it at most.
-OWN_LINES = re.compile(r" ?\S++(?:\n\S++)*+")
-# Pieces encoded as one text.
-PIECES_PER_TEXT = 1000
-
-
-def encode_as_lines(encode_texts: Callable[[list[str]], list[list[int]]], pieces: list[str]) -> list[bytes]:
-    """Ids of each piece, as ``PieceEncoder`` wants them, with few calls of a tokenizer that is slow per text.
-
-    Most pieces can be encoded together as lines of one text, where the ids of
-    a line break tell them apart. The others are encoded one by one.
-    """
-    (line_break,) = encode_texts(["\n"])[0]
-    joins = [OWN_LINES.fullmatch(piece) is not None for piece in pieces]
-    lines = list(compress(pieces, joins))
-    groups = [lines[i : i + PIECES_PER_TEXT] for i in range(0, len(lines), PIECES_PER_TEXT)]
-    found = []
-    for group, ids in zip(groups, encode_texts(["\n".join(group) for group in groups])):
-        values = np.array(ids, "<u4")
-        encoded, start = values.tobytes(), 0
-        breaks = np.append(4 * np.flatnonzero(values == line_break), len(encoded))
-        last = np.cumsum([piece.count("\n") + 1 for piece in group]) - 1
-        for end in breaks[last].tolist():
-            found.append(encoded[start:end])
-            start = end + 4
-    others = encode_texts([piece for piece, joined in zip(pieces, joins) if not joined])
-    from_lines, from_others = iter(found), (np.array(ids, "<u4").tobytes() for ids in others)
-    return [next(from_lines if joined else from_others) for joined in joins]
 
 
 class PieceEncoder:

@@ -15,16 +15,15 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillscope.llm.pieces import PieceEncoder, as_ids, encode_as_lines
+from tillscope.llm.pieces import PieceEncoder, as_ids
+from tillscope.llm.plain_words import PlainWordEncoder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
@@ -152,13 +151,7 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-
-        def encode_texts(texts: list[str]) -> list[list[int]]:
-            return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-        _ENCODERS[key] = PieceEncoder(partial(encode_as_lines, encode_texts), REMEMBERED_PIECES)
+        _ENCODERS[key] = PieceEncoder(PlainWordEncoder(tokenizer_json).encode, REMEMBERED_PIECES)
     return _ENCODERS[key]
 
 
