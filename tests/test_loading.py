@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.parsing import clean_header, file_extension, parse_number, parse_sale_date
 from tillscope.sources import exports
-from tillscope.sources.files import detect_format, load_sales, resolve_aliases
+from tillscope.sources.files import detect_format, has_line_breaks, load_sales, resolve_aliases, scan_csv
 from tillscope.sources.pos import normalise_lines
 
 
@@ -159,3 +159,23 @@ def test_dataframe_helpers(spark):
     assert cleaned.columns == ["Qty", "Sale_Date"]
     typed = coerce_date(coerce_numeric(cleaned, ["Qty"]), "Sale_Date").collect()
     assert [(r.Qty, r.Sale_Date) for r in typed] == [(12.0, dt.date(2024, 1, 5)), (None, None)]
+
+
+def test_text_is_split_unless_fields_go_over_lines(spark, scratch):
+    # Made-up exports: only the second has a line break in a field.
+    for name, field in (("plain", '"a ""b"" c"'), ("broken", '"first\nsecond, ""x"""')):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write("Store,Description\n" + f"A,{field}\n" * 3)
+    assert not has_line_breaks(spark, f"{scratch}/plain.csv") and has_line_breaks(spark, f"{scratch}/broken.csv")
+    assert [r.Description for r in load_sales(spark, f"{scratch}/plain.csv").collect()] == ['a "b" c'] * 3
+    assert [r.Description for r in load_sales(spark, f"{scratch}/broken.csv").collect()] == ['first\nsecond, "x"'] * 3
+    # Reading in parts gives the same rows as reading in one.
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        parts = scan_csv(spark, f"{scratch}/plain.csv")
+        assert parts.rdd.getNumPartitions() > 1 and parts.count() == 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.unset("spark.sql.files.openCostInBytes")

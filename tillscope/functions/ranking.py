@@ -40,39 +40,6 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     return ranked.select(rank_col, *[c for c in df.columns]).orderBy(rank_col)
 
 
-def preceding_total(df: DataFrame, order: Sequence[Column], weight: Column) -> DataFrame:
-    """Add ``_before``: the sum of ``weight`` over all rows strictly before each row in ``order``.
-
-    A distributed running total: rows are range-partitioned by ``order`` and
-    checkpointed once (so the sampled boundaries cannot change between the
-    two uses below); each partition computes its own running sum, and a table
-    of one total per partition gives the offsets. No task sees more than one
-    range partition. ``order`` must be total (end with a unique key).
-    """
-    shared_dir(df.sparkSession)
-    ordered = (
-        df.withColumn("_w", weight)
-        .repartitionByRange(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    running = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ordered.withColumn("_local", F.coalesce(F.sum("_w").over(running), F.lit(0)))
-    totals = ordered.groupBy("_part").agg(F.sum("_w").alias("_total"))
-    offsets = totals.select(
-        "_part",
-        F.coalesce(
-            F.sum("_total").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    # One row per partition: bounded by the shuffle partition count, not the data.
-    placed = local.join(F.broadcast(offsets), "_part")
-    return placed.select(*df.columns, (F.col("_offset") + F.col("_local")).alias("_before"))
-
-
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Every row with its 1-based position in ``order``, numbered without a single task.
 

@@ -4,32 +4,25 @@ Each statistic is a built-in aggregate evaluated in one pass with partial
 aggregation; wide results are turned into one row per column by ``unpivot`` or
 by exploding an array of structs built from a single aggregate row.
 
-Exact distinct counts are deduplicated by a shuffle on the value, and exact
-quantiles are selected with a distributed running count over distinct
-values, so neither gathers a column in one task; both still shuffle every
-distinct value. The ``approx`` variants use HyperLogLog++ and
-Greenwald-Khanna sketches of fixed size and are the cheaper choice for very
-large tables.
+Exact distinct counts are deduplicated by a shuffle on the value. Exact
+quantiles are found by counting passes that narrow them down, so only values
+close to one are shuffled and sorted. The ``approx`` variants use sketches of
+fixed size and are the cheaper choice for very large tables.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.ranking import preceding_total
+from tillscope.functions.quantiles import exact_quantiles
 from tillscope.schema import LINE_COLUMNS, NUMERIC_COLUMNS, SALE_DATE, TEXT_COLUMNS
 
 QUANTILES = [0.05, 0.25, 0.50, 0.75, 0.95]
 QUANTILE_NAMES = ["p05", "p25", "p50", "p75", "p95"]
-# Requested relative standard error of the approximate distinct count. Spark
-# sizes the sketch from it (8,192 registers here, about 1.15% actual standard
-# error), which keeps a 5% error more than four standard errors away.
-APPROX_DISTINCT_RSD = 0.015
-# Columns whose approximate distinct count is below this get an exact count.
-EXACT_DISTINCT_BELOW = 1000
+# Sketches of approximate distinct counts keep this many values, as a power of two: counts up to it are exact, the
+# standard error of larger ones is 1.1%, so that an error of 5% is more than four standard errors away.
+SKETCH_VALUES_LOG2 = 13
 # Rank error of approximate quantiles is about n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -74,20 +67,23 @@ def _columns_table(lines: DataFrame, distinct: dict[str, Column]) -> DataFrame:
     return _explode_rows(one_row, structs)
 
 
+def _as_text(name: str, kind: str) -> Column:
+    """The values of a column as text, one text for each value.
+
+    Doubles have 0.0 added first so that -0.0 and 0.0 are one value, as in a grouping.
+    """
+    column = F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)
+    return column.cast("string")
+
+
 def _exact_distinct_counts(lines: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column, one row per column.
 
     Values are unpivoted to (column, text) pairs, deduplicated by a shuffle
-    on the pair (with map-side deduplication) and counted per column. Doubles
-    have 0.0 added first so that -0.0 and 0.0 count as one value, as in a
-    grouping; every other type has a one-to-one text form.
+    on the pair (with map-side deduplication) and counted per column.
     """
-    def as_text(name: str, kind: str) -> Column:
-        column = F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)
-        return column.cast("string").alias(name)
-
     names = [n for n, _ in LINE_COLUMNS]
-    texts = lines.select(*[as_text(n, k) for n, k in LINE_COLUMNS])
+    texts = lines.select(*[_as_text(n, k).alias(n) for n, k in LINE_COLUMNS])
     pairs = texts.unpivot([], names, "column_name", "value").where(F.col("value").isNotNull())
     return pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("_distinct"))
 
@@ -107,88 +103,12 @@ def profile_columns(lines: DataFrame) -> DataFrame:
 
 
 def profile_columns_approx(lines: DataFrame) -> DataFrame:
-    """As ``profile_columns`` with approximate distinct counts for high-cardinality columns.
+    """As ``profile_columns``, with distinct counts from theta sketches of fixed size, in one pass.
 
-    One pass sketches every column with HyperLogLog++ (its result is one row
-    per column, so it is brought to the driver); columns the sketch finds to
-    have few values are then counted exactly in a second aggregate, which is
-    cheap because their distinct sets are small.
+    Columns with up to ``2 ** SKETCH_VALUES_LOG2`` different values are counted exactly.
     """
-    names = [n for n, _ in LINE_COLUMNS]
-    spark = lines.sparkSession
-    approx_rows = _columns_table(
-        lines, {n: F.approx_count_distinct(n, APPROX_DISTINCT_RSD) for n in names}
-    ).collect()
-    approx = spark.createDataFrame(
-        approx_rows,
-        "column_name string, data_type string, non_null bigint, missing bigint, distinct_values bigint",
-    )
-    small = [r.column_name for r in approx_rows if r.distinct_values < EXACT_DISTINCT_BELOW]
-    if not small:
-        return approx
-    exact_row = lines.agg(*[F.count_distinct(n).alias(f"d{i}") for i, n in enumerate(small)])
-    exact = _explode_rows(
-        exact_row,
-        [
-            F.struct(F.lit(n).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("_exact"))
-            for i, n in enumerate(small)
-        ],
-    )
-    joined = approx.join(exact, "column_name", "left")
-    return joined.select(
-        "column_name",
-        "data_type",
-        "non_null",
-        "missing",
-        F.coalesce(F.col("_exact"), F.col("distinct_values")).alias("distinct_values"),
-    )
-
-
-def exact_quantiles(values: DataFrame, quantiles: list[float] = QUANTILES) -> DataFrame:
-    """Exact quantiles of ``value`` per ``column_name``, one array per column.
-
-    Each quantile q interpolates linearly between the order statistics at
-    ranks floor(q*(n-1)) and ceil(q*(n-1)). Values are first reduced to
-    distinct (column, value, count) rows with partial aggregation; a
-    distributed running total over (column, value) then places each distinct
-    value's rank range, and only the few rows whose range holds a target rank
-    are kept. No task holds more than one range partition of distinct values.
-    """
-    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
-    placed = preceding_total(
-        counts, [F.col("column_name").asc(), F.col("value").asc()], F.col("_c")
-    )
-    # One row per profiled column: a size fixed by the caller's column list.
-    sizes = placed.groupBy("column_name").agg(
-        F.min("_before").alias("_start"), F.sum("_c").alias("_n")
-    )
-    ranked = placed.join(F.broadcast(sizes), "column_name").withColumn(
-        "_first", F.col("_before") - F.col("_start")
-    )
-    positions = [F.lit(q) * (F.col("_n") - 1) for q in quantiles]
-
-    def holds(rank: Column) -> Column:
-        return (rank >= F.col("_first")) & (rank < F.col("_first") + F.col("_c"))
-
-    ends = [(F.floor(p), F.ceil(p)) for p in positions]
-    wanted = ranked.where(reduce(lambda a, b: a | b, [holds(lo) | holds(hi) for lo, hi in ends]))
-    picked = wanted.groupBy("column_name").agg(
-        F.first("_n").alias("_n"),
-        *[
-            agg
-            for i, (lo, hi) in enumerate(ends)
-            for agg in (
-                F.max(F.when(holds(lo), F.col("value"))).alias(f"_lo{i}"),
-                F.max(F.when(holds(hi), F.col("value"))).alias(f"_hi{i}"),
-            )
-        ],
-    )
-    interpolated = []
-    for i, q in enumerate(quantiles):
-        position = F.lit(q) * (F.col("_n") - 1)
-        low, high = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        interpolated.append(low + (position - F.floor(position)) * (high - low))
-    return picked.select("column_name", F.array(*interpolated).alias("quantiles"))
+    sketches = {n: F.theta_sketch_agg(_as_text(n, kind), F.lit(SKETCH_VALUES_LOG2)) for n, kind in LINE_COLUMNS}
+    return _columns_table(lines, {n: F.coalesce(F.theta_sketch_estimate(s), F.lit(0)) for n, s in sketches.items()})
 
 
 def _numeric_aggs(name: str, i: int, approx: bool) -> list[Column]:
@@ -234,7 +154,7 @@ def _profile_numeric(lines: DataFrame, approx: bool) -> DataFrame:
         structs.append(F.struct(*fields))
     stats = _explode_rows(one_row, structs)
     if not approx:
-        exact = exact_quantiles(_long_values(lines, NUMERIC_COLUMNS, "double"))
+        exact = exact_quantiles(lines, NUMERIC_COLUMNS, QUANTILES)
         stats = stats.drop("quantiles").join(exact, "column_name", "left")
     quantile_columns = [
         F.col("quantiles")[j].cast("double").alias(qn) for j, qn in enumerate(QUANTILE_NAMES)
@@ -249,7 +169,7 @@ def profile_numeric(lines: DataFrame) -> DataFrame:
     """Per numeric column: range, sum, mean, deviation, exact quantiles, moments, zeros, negatives.
 
     Quantiles interpolate linearly between order statistics at rank q*(n-1)
-    and are found by a distributed selection (see ``exact_quantiles``);
+    and are found by narrowing them down (see ``exact_quantiles``);
     skewness and kurtosis (excess) use population central moments.
     """
     return _profile_numeric(lines, approx=False)

@@ -13,7 +13,6 @@ import csv
 import datetime as dt
 import io
 import os
-import re
 import sys
 from collections.abc import Iterator
 
@@ -26,7 +25,7 @@ from tillscope.functions.columns import realised_unit_price
 from tillscope.functions.parsing import null_if_token, parse_number, parse_sale_date
 from tillscope.schema import HEADER_ALIASES, PRICE, SOURCE_COLUMNS
 from tillscope.sources.files import resolve_aliases
-from tillscope.sources.workbooks import workbook_rows
+from tillscope.sources.workbooks import sale_date_text, workbook_rows
 
 TEXT_FORMATS = ("csv", "txt")
 PARQUET_FORMATS = ("parquet", "pq")
@@ -35,9 +34,6 @@ ALL_FORMATS = TEXT_FORMATS + PARQUET_FORMATS + WORKBOOK_FORMATS
 
 CANONICAL = list(HEADER_ALIASES)
 CELLS_SCHEMA = "file_name string, problem string, " + ", ".join(f"`{c}` string" for c in CANONICAL)
-# Day 0 of the date numbers in workbooks.
-WORKBOOK_EPOCH = dt.date(1899, 12, 30)
-DAY_COUNT = re.compile(r"\d+(\.\d+)?")
 
 
 def _cell_text(value: object) -> str | None:
@@ -81,8 +77,8 @@ def _parse(formats: tuple[str, ...]):
         out = []
         for row in rows:
             cells = [row[p] if p < min(len(row), len(header)) else None for p in places]
-            if extension in WORKBOOK_FORMATS and cells[date] and DAY_COUNT.fullmatch(cells[date]):
-                cells[date] = (WORKBOOK_EPOCH + dt.timedelta(days=int(float(cells[date])))).isoformat()
+            if extension in WORKBOOK_FORMATS:
+                cells[date] = sale_date_text(cells[date])
             out.append((name, None, *cells))
         return out
 

@@ -75,9 +75,26 @@ def detect_format(path: str) -> str:
     return FORMATS[ext]
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated text with a header; every column read as a string."""
-    return spark.read.options(header="true", escape='"', multiLine="true", inferSchema="false").csv(path)
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field of the comma-separated text at ``path`` may go over several lines.
+
+    The first line of such a field opens a quote without closing it, so it has
+    an odd number of quotes. The search is split like any text and ends early.
+    """
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def scan_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """Comma-separated text with a header; every column read as a string.
+
+    Fields with line breaks need ``multi_line``, which reads each file in one
+    task. By default it is on only if the text has such fields; without them,
+    large files are split.
+    """
+    if multi_line is None:
+        multi_line = has_line_breaks(spark, path)
+    return spark.read.options(header=True, escape='"', multiLine=multi_line, inferSchema=False).csv(path)
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -34,17 +36,22 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _EPOCH = dt.datetime(1899, 12, 30)
+_DAY_COUNT = re.compile(r"\d+(\.\d+)?")
 
 CANONICAL = list(HEADER_ALIASES)
+_SALE_DATE = CANONICAL.index("Date_Of_Sale")
 WORKBOOK_ROWS_SCHEMA = ", ".join(
     ["file_name string", "row_no int"] + [f"`{c}` string" for c in CANONICAL]
 )
 
 
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+def _column_index(ref: str | None, following: int) -> int:
+    """Column of a cell from its reference; cells without a usable one follow the cell before."""
+    letters = re.match(r"[A-Z]{1,3}(?=[0-9])", ref or "")
+    if not letters:
+        return following
     index = 0
-    for ch in letters:
+    for ch in letters.group(0):
         index = index * 26 + (ord(ch) - 64)
     return index - 1
 
@@ -85,43 +92,71 @@ def _first_sheet(book: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def day_of_number(number: float) -> dt.datetime | None:
+    """The moment that a day count stands for, or None outside the calendar."""
+    try:
+        return _EPOCH + dt.timedelta(days=number)
+    except (OverflowError, ValueError):
+        return None
+
+
+def sale_date_text(text: str | None) -> str | None:
+    """The text of a sale date; a plain number is a day count, of which the time of day is dropped."""
+    if text is None or not _DAY_COUNT.fullmatch(text):
+        return text
+    moment = day_of_number(float(text))
+    return moment and moment.date().isoformat()
+
+
 def _number_text(value: str, as_date: bool) -> str:
-    number = float(value)
-    if as_date:
-        moment = _EPOCH + dt.timedelta(days=number)
-        if moment.time() == dt.time(0):
-            return moment.strftime("%Y-%m-%d")
-        return moment.strftime("%Y-%m-%d %H:%M:%S")
-    return str(int(number)) if number.is_integer() else repr(number)
+    """A number as plain digits, or as a date where the cell shows one. Anything else stays as it is."""
+    try:
+        number = float(value)
+    except ValueError:
+        return value
+    moment = day_of_number(number) if as_date else None
+    if moment:
+        return moment.strftime("%Y-%m-%d" if moment.time() == dt.time(0) else "%Y-%m-%d %H:%M:%S")
+    if not math.isfinite(number):
+        return value
+    return str(int(Decimal(value))) if number.is_integer() else format(Decimal(repr(number)), "f")
+
+
+def _cell_text(cell: ElementTree.Element, strings: list[str], dates: set[int]) -> str | None:
+    """The text of one cell; absent values and errors are None."""
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter(f"{_MAIN}t"))
+    value = cell.findtext(f"{_MAIN}v")
+    if not value or kind == "e":
+        return None
+    if kind == "s":
+        return strings[int(value)] if value.isdecimal() and int(value) < len(strings) else None
+    if kind == "b":
+        return "TRUE" if value == "1" else "FALSE"
+    if kind == "d":
+        # ISO 8601: a date, alone or with a time.
+        date, _, time = value.partition("T")
+        return f"{date} {time[:8]}" if time[:8].strip("0:") else date
+    if kind == "str":
+        return value
+    return _number_text(value, cell.get("s", "0") in dates)
 
 
 def workbook_rows(content: bytes) -> list[list[str | None]]:
-    """Cell texts of the first sheet, row by row; empty cells are None."""
+    """Cell texts of the first sheet, row by row; empty cells and errors are None."""
     book = zipfile.ZipFile(io.BytesIO(content))
     strings = _shared_strings(book)
-    dates = _date_styles(book)
+    dates = {str(style) for style in _date_styles(book)}
     sheet = ElementTree.fromstring(book.read(_first_sheet(book)))
     rows = []
     for row in sheet.iter(f"{_MAIN}row"):
         cells: dict[int, str | None] = {}
+        column = -1
         for cell in row.iter(f"{_MAIN}c"):
-            kind, style = cell.get("t", "n"), int(cell.get("s", "0"))
-            value = cell.find(f"{_MAIN}v")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in cell.iter(f"{_MAIN}t"))
-            elif value is None or value.text is None:
-                text = None
-            elif kind == "s":
-                text = strings[int(value.text)]
-            elif kind == "b":
-                text = "TRUE" if value.text == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                text = value.text
-            else:
-                text = _number_text(value.text, style in dates)
-            cells[_column_index(cell.get("r"))] = text
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
+            column = _column_index(cell.get("r"), column + 1)
+            cells[column] = _cell_text(cell, strings, dates)
+        rows.append([cells.get(i) for i in range(max(cells, default=-1) + 1)])
     return rows
 
 
@@ -142,6 +177,7 @@ def _canonical_rows(file_name: str, content: bytes) -> list[tuple]:
             cells[positions[c]] if positions[c] is not None and positions[c] < len(cells) else None
             for c in CANONICAL
         ]
+        values[_SALE_DATE] = sale_date_text(values[_SALE_DATE])
         out.append((file_name, row_no, *values))
     return out
 
