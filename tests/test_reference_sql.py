@@ -12,6 +12,7 @@ from tillscope.plans import catalog
 
 SQL_MODULES = [
     "tillscope.operators.cleaning_sql",
+    "tillscope.operators.demand_sql",
     "tillscope.operators.health_sql",
     "tillscope.operators.promotions_sql",
     "tillscope.operators.pricing_sql",

@@ -8,7 +8,7 @@ row a day however many lines a pair has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import safe_mean
@@ -68,3 +68,31 @@ def promo_plan_check(days: DataFrame, calendar: DataFrame) -> DataFrame:
         F.coalesce("promo_days", F.lit(0)).alias("promo_days"),
         "actual_discount",
     )
+
+
+def overlapping_promo_plans(calendar: DataFrame, bucket_days: int = 16) -> DataFrame:
+    """Every two plans of one store and item that share a day, with the days they share.
+
+    Plans are listed under the periods of ``bucket_days`` days that they touch
+    and meet only there, so a pair with years of plans compares those of the
+    same weeks. Two plans are reported in the period where their overlap starts.
+    """
+    day = F.unix_date
+    plans = calendar.select("promo_id", *PERIOD).dropna().where("starts_on <= ends_on")
+
+    def bucket(date: Column) -> Column:
+        return F.floor(day(date) / bucket_days)
+
+    listed = plans.withColumn("bucket", F.explode(F.sequence(bucket(F.col("starts_on")), bucket(F.col("ends_on")))))
+    other = listed.select(
+        *PAIR, "bucket", F.col("promo_id").alias("other_promo_id"), F.col("starts_on").alias("other_starts_on"),
+        F.col("ends_on").alias("other_ends_on"),
+    )
+    overlap_from, overlap_to = F.greatest("starts_on", "other_starts_on"), F.least("ends_on", "other_ends_on")
+    met = listed.join(other, [*PAIR, "bucket"]).where(
+        (F.col("promo_id") < F.col("other_promo_id")) & (overlap_from <= overlap_to) & (bucket(overlap_from) == F.col("bucket"))
+    )
+    return met.select(
+        "promo_id", "other_promo_id", *PAIR, overlap_from.alias("overlap_from"), overlap_to.alias("overlap_to"),
+        (F.date_diff(overlap_to, overlap_from) + 1).cast("bigint").alias("overlap_days"),
+    )

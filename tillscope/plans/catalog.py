@@ -13,8 +13,23 @@ focal supplier pattern ``corvane``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillscope.operators import cleaning, health, insights, pricing, profile, promo_plans, promotions
+from pyspark.sql import functions as F
+
+from tillscope.functions.columns import extreme_price, is_promo_line
+from tillscope.operators import (
+    cleaning,
+    demand,
+    health,
+    hierarchy,
+    insights,
+    item_range,
+    list_prices,
+    misspellings,
+    pricing,
+    profile,
+    promo_plans,
+    promotions,
+)
 from tillscope.plans import jobs
 from tillscope.plans.workspace import fresh_output_dir, job_output_dir
 from tillscope.sources import delivered, exports
@@ -246,6 +261,39 @@ def promo_plan_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promo_plans.promo_plan_check(_days(spark, tables_dir), _promo_calendar(spark, tables_dir))
 
 
+def overlapping_promo_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned promotions of the same item in the same store that overlap in time."""
+    return promo_plans.overlapping_promo_plans(_promo_calendar(spark, tables_dir))
+
+
+def promo_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First day, last day and units of each unbroken promotion of an item in a store."""
+    return demand.promo_episodes(daily_pair_sales(spark, tables_dir), max_gap=7)
+
+
+def promo_cannibalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each item's promotions take from the other items of its section in the same store."""
+    sections = demand.item_sections(_lines(spark, tables_dir))
+    return demand.promo_cannibalisation(daily_pair_sales(spark, tables_dir), sections)
+
+
+def item_price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the units sold of each item react to its price; lines with an extreme price don't count."""
+    lines = _lines(spark, tables_dir).where(~extreme_price(EXTREME_PRICE_FACTOR))
+    return demand.item_price_elasticity(promotions.daily_pair_sales(promotions.day_totals(lines, DISCOUNT_THRESHOLD)))
+
+
+def list_price_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known list price of each line that lacks one; also writes the line table with these prices."""
+    out_dir = fresh_output_dir(spark, "list_prices")
+    lines = _lines_with_id(spark, tables_dir)
+    list_prices.lines_without_list_price(lines).write.parquet(f"{out_dir}/lacking")
+    lacking = spark.read.parquet(f"{out_dir}/lacking")
+    list_prices.with_known_list_prices(lines, lacking).drop("line_id").write.parquet(f"{out_dir}/lines")
+    promo = lacking.withColumn("RRP", F.col("list_price")).withColumn("is_promo_line", is_promo_line(DISCOUNT_THRESHOLD))
+    return promo.dropDuplicates(["line_id"]).select("line_id", "known_on", "list_price", "is_promo_line")
+
+
 def sku_baseline_promo_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: mean daily price on baseline days and on promotion days across stores."""
     return promotions.sku_baseline_promo_price(daily_pair_sales(spark, tables_dir))
@@ -317,6 +365,23 @@ def over_discounted_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.over_discounted_skus(promo_summary(spark, tables_dir), 0.25, 0.10, n=20)
 
 
+def sales_by_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, units and promotion sales from the whole chain down to each section."""
+    return hierarchy.sales_by_hierarchy(_lines(spark, tables_dir), DISCOUNT_THRESHOLD)
+
+
+def distinct_items_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different items each store sold in the 28 days up to each day, from daily summaries that it writes."""
+    path = f"{fresh_output_dir(spark, 'item_range')}/daily_items"
+    item_range.daily_item_sketches(_lines(spark, tables_dir)).write.parquet(path)
+    return item_range.distinct_items_until(spark.read.parquet(path), days=28)
+
+
+def misspelled_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier names and item descriptions that differ by one typing error."""
+    return misspellings.misspelled_names(_lines(spark, tables_dir))
+
+
 # ---- price index -----------------------------------------------------------
 
 
