@@ -8,10 +8,12 @@ row a day however many lines a pair has.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import safe_mean
+from tillscope.functions.columns import safe_mean, zero_if_null
 from tillscope.operators.promotions import PAIR, pair_promo_uplift
 from tillscope.schema import ITEM, SALE_DATE, STORE
 
@@ -96,3 +98,44 @@ def overlapping_promo_plans(calendar: DataFrame, bucket_days: int = 16) -> DataF
         "promo_id", "other_promo_id", *PAIR, overlap_from.alias("overlap_from"), overlap_to.alias("overlap_to"),
         (F.date_diff(overlap_to, overlap_from) + 1).cast("bigint").alias("overlap_days"),
     )
+
+
+# How many average past plans the assumption that plans change nothing counts for.
+PRIOR_PLANS = 10
+
+
+def planned_promo_demand(
+    daily: DataFrame, lines_start: DataFrame, calendar: DataFrame, first_day: dt.date
+) -> DataFrame:
+    """Units that each plan starting on ``first_day`` or later will probably sell.
+
+    ``usual_units`` is what the pair sells in as many average days before
+    ``first_day``. Plans that have ended by then show by what factor planned
+    days differ from the same pair's other days; the factor that fits them
+    best, by least squares, gives ``expected_units``. ``lines_start`` has the
+    first date of all lines in its only column; later sales are not used.
+    """
+    before = F.lit(first_day)
+    history = daily.where(F.col(SALE_DATE) < before).select(*PAIR, SALE_DATE, "units")
+    of_pair = history.groupBy(*PAIR).agg(F.sum("units").alias("pair_units"))
+    start = lines_start.toDF("start").select("start", F.date_diff(before, "start").alias("days")).where("days > 0")
+    planned_days = F.date_diff("ends_on", "starts_on") + 1
+
+    # One row in ``start``.
+    past = planned_periods(calendar).join(F.broadcast(start)).where((F.col("starts_on") >= F.col("start")) & (F.col("ends_on") < before))
+    past = past.withColumn("other_days", F.col("days") - planned_days).where("other_days > 0")
+    in_plan = F.col(SALE_DATE).between(F.col("starts_on"), F.col("ends_on"))
+    sold = past.join(history, PAIR).where(in_plan).groupBy(*PERIOD).agg(F.sum("units").alias("sold"))
+    shown = past.join(of_pair, PAIR).join(sold, PERIOD, "left").withColumn("sold", zero_if_null(F.col("sold")))
+    shown = shown.withColumn("usual", (F.col("pair_units") - F.col("sold")) / F.col("other_days") * planned_days)
+    prior = F.lit(float(PRIOR_PLANS)) * F.avg(F.col("usual") * F.col("usual"))
+    factor = (F.sum(F.col("usual") * F.col("sold")) + prior) / (F.sum(F.col("usual") * F.col("usual")) + prior)
+    factor = shown.agg(F.greatest(F.coalesce(F.when(prior > 0, factor), F.lit(1.0)), F.lit(0.0))).scalar()
+
+    coming = calendar.select("promo_id", *PERIOD).dropna(subset=PERIOD).where((F.col("starts_on") >= before) & (F.col("starts_on") <= F.col("ends_on")))
+    usual = zero_if_null(F.col("pair_units") / start.agg(F.max("days")).scalar() * planned_days)
+    placed = coming.join(of_pair, PAIR, "left").withColumn("usual_units", usual)
+    return placed.select(
+        "promo_id", *PAIR, planned_days.cast("bigint").alias("planned_days"), "usual_units",
+        F.greatest(F.col("usual_units") * factor, F.lit(0.0)).alias("expected_units"),
+    )

@@ -12,6 +12,8 @@ focal supplier pattern ``corvane``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ FOCAL_PATTERN = "corvane"
 DISCOUNT_THRESHOLD = 0.10
 PROMO_MIN_DAYS = 2
 EXTREME_PRICE_FACTOR = 10.0
+FORECAST_FROM = dt.date(2024, 5, 13)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,6 +269,14 @@ def overlapping_promo_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return promo_plans.overlapping_promo_plans(_promo_calendar(spark, tables_dir))
 
 
+def planned_promo_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many units each promotion planned from 13 May 2024 on will sell, from the sales before."""
+    lines = _lines(spark, tables_dir)
+    return promo_plans.planned_promo_demand(
+        daily_pair_sales(spark, tables_dir), lines.agg(F.min("Date_Of_Sale")), _promo_calendar(spark, tables_dir), FORECAST_FROM
+    )
+
+
 def promo_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First day, last day and units of each unbroken promotion of an item in a store."""
     return demand.promo_episodes(daily_pair_sales(spark, tables_dir), max_gap=7)
@@ -491,6 +502,14 @@ def run_all_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def supplier_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one report folder per supplier, each compared with all others; one row per supplier."""
+    return jobs.supplier_reports(
+        spark, _lines(spark, tables_dir), job_output_dir(spark, "supplier_reports"), DISCOUNT_THRESHOLD, PROMO_MIN_DAYS,
+        EXTREME_PRICE_FACTOR,
+    )
+
+
 def data_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the store and supplier health tables; one row per table with its row count."""
     return jobs.data_quality_job(

@@ -30,9 +30,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillscope.operators import health, pricing, profile, promotions
-from tillscope.sources.results import read_result, write_table
+from tillscope.operators import supplier_reports as by_supplier
+from tillscope.schema import SUPPLIER
+from tillscope.sources.results import CSV_WRITE_OPTIONS, read_result, write_table
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
@@ -235,6 +238,58 @@ def profile_job(
     )
 
 
+def supplier_reports(
+    spark: SparkSession,
+    lines: DataFrame,
+    out_dir: str,
+    threshold: float = 0.10,
+    min_days: int = 2,
+    extreme_price_factor: float = 10.0,
+) -> DataFrame:
+    """Write one folder per supplier with its health, promotions and price index; one row per supplier.
+
+    Folders are ``<out_dir>/reports/supplier_folder=<name and digest>/table=<table>``
+    and hold CSV files with a header. Each table is computed once for all
+    suppliers; a rerun replaces all folders.
+    """
+    staged = os.path.join(out_dir, "_tables")
+    prices = pricing.supplier_cell_prices(lines)
+    tables = {
+        "data_quality_supplier": health.health_by_supplier(lines, extreme_price_factor),
+        "promo_summary": promotions.promo_summary(lines, threshold, min_days).where(F.col(SUPPLIER).isNotNull()),
+        "price_index": by_supplier.price_index_by_supplier(prices),
+        "cell_prices": prices,
+    }
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(os.path.join(staged, name))
+        tables[name] = spark.read.parquet(os.path.join(staged, name))
+    mode = "overwrite"
+    for name in ("data_quality_supplier", "promo_summary", "price_index"):
+        folder = by_supplier.report_folder(F.col(SUPPLIER)).alias("supplier_folder")
+        placed = tables[name].select("*", folder, F.lit(name).alias("table"))
+        # Rows of one supplier come together in few files, large suppliers are split.
+        placed.hint("rebalance", "supplier_folder").write.mode(mode).partitionBy("supplier_folder", "table").options(
+            **CSV_WRITE_OPTIONS
+        ).csv(os.path.join(out_dir, "reports"))
+        mode = "append"
+    promos = tables["promo_summary"].groupBy(SUPPLIER).agg(F.count(F.lit(1)).alias("promo_rows"))
+    index = by_supplier.rollup_by_supplier(tables["price_index"], tables["cell_prices"])
+    # A supplier without a priced cell still has all others as peers.
+    nobody = pricing.price_index_rollup(pricing.price_index_from(tables["cell_prices"], "(?!)"))
+    peers = nobody.select(F.col("peer_avg_price_rollup").alias("all_suppliers"))
+    joined = tables["data_quality_supplier"].select(SUPPLIER, "data_health_score").join(promos, SUPPLIER, "left")
+    joined = joined.join(index, SUPPLIER, "left").join(F.broadcast(peers))
+    return joined.select(
+        SUPPLIER,
+        "data_health_score",
+        F.coalesce("promo_rows", F.lit(0)).alias("promo_rows"),
+        F.coalesce("index_rows", F.lit(0)).alias("index_rows"),
+        "focal_avg_price_rollup",
+        F.when(F.col("index_rows").isNull(), F.col("all_suppliers")).otherwise(F.col("peer_avg_price_rollup")).alias("peer_avg_price_rollup"),
+        "price_index_rollup",
+    )
+
+
 STAGES = ("health", "promotions", "pricing", "profile")
 
 
