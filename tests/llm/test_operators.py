@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -209,6 +210,29 @@ def test_mixture_meets_its_targets_on_held_out_documents(spark):
     assert mixture.draw_mixture(docs, labels.limit(0)).count() == 600
 
 
+def test_rates_meet_the_token_targets(spark):
+    rng = np.random.default_rng(6)
+    kinds = rng.choice(2, 500, p=[0.4, 0.6])
+    rows = [(int(rng.integers(0, 900)), [0.9 - 0.8 * k, 0.1 + 0.8 * k, 0.0]) for k in kinds.tolist()]
+    members = spark.createDataFrame(rows, "n_tokens long, domains array<double>")
+    found = members.withColumn("rate", mixture.fit_rates(members, {"good": 0.7, "poor": 0.3, "toxic": 0.0}, 3.0)).collect()
+    tokens, shares, rates = (np.array(c) for c in zip(*[(r.n_tokens, r.domains, r.rate) for r in found]))
+    totals = (tokens * rates) @ shares
+    assert totals[:2] / totals.sum() == pytest.approx([0.7, 0.3], abs=0.005)
+    # The first domain keeps its tokens.
+    weighted = shares[:, :2] * tokens[:, None]
+    assert rates.min() >= 0 and totals[0] == pytest.approx(weighted[:, 0].sum(), rel=0.01)
+
+
+def test_fingerprints_match_plain_counting():
+    for text in filter(None, TEXTS):
+        words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % (1 << 64) == expected
+
+
 def test_no_document_of_an_unwanted_domain_is_read(spark):
     rows = [(i, 100, [0.02, 0.0, 0.98] if i % 4 == 0 else [0.97, 0.02, 0.01]) for i in range(400)]
     members = spark.createDataFrame([*rows, (400, 0, [0.0, 0.0, 1.0])], "doc_id long, n_tokens long, domains array<double>")

@@ -3,11 +3,12 @@
 A classifier trained on labelled documents gives every document a probability
 for each domain. Document rates (how often a document should be read) are then
 fitted so that the expected token totals of the domains meet their targets: a
-least-squares problem over all documents, with rates between zero and a limit
-and a mild pull towards one. Documents that mostly belong to a domain with a
-target of zero are left out altogether. Projected gradient descent solves it on the
-cluster: each step needs one aggregation, and a document's rate follows from
-its probabilities and the steps' few residuals.
+least-squares problem over all documents, with rates between zero and a limit.
+Documents that mostly belong to a domain with a target of zero are left out
+altogether. Projected gradient descent solves it on the cluster: each step needs
+one aggregation, and a document's rate follows from its probabilities and the
+steps' few residuals. It starts from rate one for all, so of the many rates that
+meet the targets it finds some that change little.
 """
 
 from __future__ import annotations
@@ -31,8 +32,7 @@ TRAINING_DOCUMENTS = 12_000
 # It looks at whether a text has each of the most common words of those documents.
 MAX_WORDS = 1 << 14
 MIN_DOCUMENTS = 20
-# Pull of the rates towards one, and the end of the descent.
-PULL = 0.02
+# The descent ends when a step moves no domain by more than this share of the corpus.
 MAX_STEPS = 40
 TOLERANCE = 1e-4
 
@@ -108,12 +108,10 @@ def fit_rates(members: DataFrame, weights: dict[str, float] = TARGET_WEIGHTS, ma
     scale = [max(t, 1e-6 * corpus) for t in totals]
 
     rate = F.lit(1.0)
-    step = 1 / (1 + PULL)
     for _ in range(MAX_STEPS):
         residuals = [(r - t) / s for r, t, s in zip(reached, targets, scale)]
         slope = reduce(Column.__add__, [s * r for s, r in zip(share, residuals)])
-        moved = rate * (1 - step * PULL) + step * PULL - slope * step
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), moved))
+        rate = F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), rate - slope))
         before, reached = reached, list(free.agg(*[F.sum(tokens * s * rate) for s in share]).first())
         if all(abs(a - b) <= TOLERANCE * corpus for a, b in zip(before, reached)):
             break
