@@ -11,15 +11,24 @@ pieces take the tokenizer's usual way.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
+from tillscope.llm.pieces import PieceEncoder
+
 # Letters up to U+02AF; a tokenizer's words of letters, of punctuation and single line breaks, one after another.
 LATIN = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u02af"
 PLAIN = re.compile(rf" ?[{LATIN}]++[.,;:!?]*+(?:\n[{LATIN}]++[.,;:!?]*+)*+")
 PIECES_PER_TEXT = 1000
+# A space before white space or at the end, where no word starts (Arrow's own classes know ASCII white space only).
+LOOSE_SPACE = (
+    r" (?:[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|\z)"
+)
 
 
 def byte_characters() -> dict[int, str]:
@@ -68,3 +77,53 @@ class PlainWordEncoder:
         others = self._ids(self._usual, [piece for piece, is_plain in zip(pieces, plain) if not is_plain])
         from_words, from_others = iter(found), (np.array(ids, "<u4").tobytes() for ids in others)
         return [next(from_words if is_plain else from_others) for is_plain in plain]
+
+
+class TextEncoder:
+    """Encodes whole columns of texts; words are told apart and counted by Arrow, not one by one in Python."""
+
+    def __init__(self, tokenizer_json: str, remembered: int):
+        self._pieces = PlainWordEncoder(tokenizer_json)
+        self._slow = PieceEncoder(self._pieces.encode)
+        self._known: dict[str, bytes] = {}
+        self._remembered = remembered
+
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        new = [piece for piece in pieces if piece not in self._known]
+        self._known.update(zip(new, self._pieces.encode(new)))
+        found = [self._known[piece] for piece in pieces]
+        if len(self._known) > self._remembered:
+            self._known = dict(zip(pieces, found))
+        return found
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, none of them null."""
+        loose = pc.match_substring_regex(texts, LOOSE_SPACE)
+        plain = self._encode_plain(texts.filter(pc.invert(loose)))
+        slow = self._slow.encode(texts.filter(loose).to_pylist())
+        return [next(slow if is_loose else plain) for is_loose in loose.to_pylist()]
+
+    def _encode_plain(self, texts: pa.Array) -> Iterator[bytes]:
+        """Texts in which every space comes before something visible."""
+        if not len(texts):
+            return
+        split = pc.split_pattern(texts, " ")
+        offsets = split.offsets.to_numpy()
+        words = split.flatten().dictionary_encode()
+        codes = words.indices.to_numpy().astype(np.int64)
+        # The first word of a text has no space before it.
+        firsts = pc.take(words.dictionary, words.indices.take(pa.array(offsets[:-1] - offsets[0]))).dictionary_encode()
+        codes[offsets[:-1] - offsets[0]] = len(words.dictionary) + firsts.indices.to_numpy()
+        encoded = self._ids_of([f" {word}" for word in words.dictionary.to_pylist()])
+        encoded += self._pieces.encode(firsts.dictionary.to_pylist())
+
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        starts = np.cumsum(lengths) - lengths
+        ids = np.frombuffer(b"".join(encoded), "<u4")
+        of_word = lengths[codes]
+        ends = np.cumsum(of_word)
+        places = np.repeat(starts[codes] - (ends - of_word), of_word) + np.arange(ends[-1])
+        joined = ids[places].tobytes()
+        last = (4 * ends[offsets[1:] - offsets[0] - 1]).tolist()
+        for start, end in zip([0, *last], last):
+            yield joined[start:end]

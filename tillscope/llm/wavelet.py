@@ -22,12 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.pieces import PieceEncoder, as_ids
-from tillscope.llm.plain_words import PlainWordEncoder
+from tillscope.llm.batches import runs_of_rows
+from tillscope.llm.pieces import as_ids
+from tillscope.llm.plain_words import TextEncoder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 SHARD_TOKENS = 1 << 21
+# Text encoded at once.
+RUN_BYTES = 12_000_000
 # Pieces of text whose ids a task remembers: about 150 MB.
 REMEMBERED_PIECES = 1_000_000
 # Bits between two entries of a plane's table of counts: a whole number of 64-bit words.
@@ -143,15 +146,15 @@ class WaveletMatrix:
         return ids.astype(np.uint32)
 
 
-_ENCODERS: dict[int, PieceEncoder] = {}
+_ENCODERS: dict[int, TextEncoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> PieceEncoder:
+def _encoder(tokenizer_json: str) -> TextEncoder:
     """One encoder per worker process, so that later tasks know the pieces of earlier ones."""
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _ENCODERS[key] = PieceEncoder(PlainWordEncoder(tokenizer_json).encode, REMEMBERED_PIECES)
+        _ENCODERS[key] = TextEncoder(tokenizer_json, REMEMBERED_PIECES)
     return _ENCODERS[key]
 
 
@@ -179,9 +182,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer_dir: str | None = None, s
             }
             return pa.RecordBatch.from_pylist([row], schema=ARROW_SCHEMA)
 
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+        for batch in runs_of_rows(batches, 1, RUN_BYTES):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).fill_null(""))):
                 doc_ids.append(doc_id)
                 encoded.append(ids + end)
                 size += len(ids) // 4 + 1
