@@ -88,12 +88,14 @@ class TextEncoder:
         self._known: dict[str, bytes] = {}
         self._remembered = remembered
 
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known.update(zip(new, self._pieces.encode(new)))
-        found = [self._known[piece] for piece in pieces]
+    def _ids_after_space(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the different ``words`` with a space before it."""
+        found = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(new, self._pieces.encode([f" {words[place]}" for place in new])):
+            found[place] = self._known[words[place]] = ids
         if len(self._known) > self._remembered:
-            self._known = dict(zip(pieces, found))
+            self._known = dict(zip(words, found))
         return found
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -114,16 +116,11 @@ class TextEncoder:
         # The first word of a text has no space before it.
         firsts = pc.take(words.dictionary, words.indices.take(pa.array(offsets[:-1] - offsets[0]))).dictionary_encode()
         codes[offsets[:-1] - offsets[0]] = len(words.dictionary) + firsts.indices.to_numpy()
-        encoded = self._ids_of([f" {word}" for word in words.dictionary.to_pylist()])
-        encoded += self._pieces.encode(firsts.dictionary.to_pylist())
-
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        starts = np.cumsum(lengths) - lengths
-        ids = np.frombuffer(b"".join(encoded), "<u4")
-        of_word = lengths[codes]
-        ends = np.cumsum(of_word)
-        places = np.repeat(starts[codes] - (ends - of_word), of_word) + np.arange(ends[-1])
-        joined = ids[places].tobytes()
-        last = (4 * ends[offsets[1:] - offsets[0] - 1]).tolist()
+        encoded = self._ids_after_space(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded += self._pieces.encode(firsts.dictionary.to_numpy(zero_copy_only=False).tolist())
+
+        joined = pa.array(encoded, pa.large_binary()).take(pa.array(codes))
+        _, ends, ids = joined.buffers()
+        last = np.frombuffer(ends, np.int64)[offsets[1:] - offsets[0]].tolist()
         for start, end in zip([0, *last], last):
-            yield joined[start:end]
+            yield ids[start:end].to_pybytes()
