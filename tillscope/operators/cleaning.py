@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Corrections of one column that are joined where the lines were read: about 100 MB.
+MAX_BROADCAST_CORRECTIONS = 500_000
 NAME_COLUMNS = ("Store_Name", "Description", "Category", "Department", "Sub_Department", "Section", "Supplier")
 
 
@@ -37,11 +39,19 @@ def spelling_corrections(lines: DataFrame) -> DataFrame:
 
 
 def unify_spellings(lines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """``lines`` with every value named in ``corrections`` replaced; nulls and all other columns stay."""
+    """``lines`` with every value named in ``corrections`` replaced; nulls and all other columns stay.
+
+    ``corrections`` is read once to count them and once per column, so store
+    it first when it is computed from many lines. Lines are shuffled only for
+    a column with more than ``MAX_BROADCAST_CORRECTIONS`` corrections.
+    """
     columns = lines.columns
-    for name in NAME_COLUMNS:
+    counts = dict(corrections.groupBy("column_name").count().collect())
+    for name in [c for c in NAME_COLUMNS if c in counts]:
         wrong = corrections.where(F.col("column_name") == name).select(
             F.col("value").alias(name), F.col("spelling").alias("_spelling")
         )
+        if counts[name] <= MAX_BROADCAST_CORRECTIONS:
+            wrong = F.broadcast(wrong)
         lines = lines.join(wrong, name, "left").withColumn(name, F.coalesce("_spelling", name)).drop("_spelling")
     return lines.select(columns)

@@ -34,7 +34,8 @@ from tillscope.operators import (
 )
 from tillscope.plans import jobs
 from tillscope.plans.workspace import fresh_output_dir, job_output_dir
-from tillscope.sources import delivered, exports
+from tillscope.schema import PRICE
+from tillscope.sources import delivered, exports, pos
 from tillscope.sources.pos import read_lines, table_path
 from tillscope.sources.results import read_result, table_dir
 
@@ -70,9 +71,13 @@ def load_pos_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the line table with re-sent lines once and one spelling per name; returns the written table."""
     out_dir = fresh_output_dir(spark, "clean_lines")
-    cleaning.distinct_lines(_lines_with_id(spark, tables_dir)).write.parquet(f"{out_dir}/distinct_lines")
-    lines = spark.read.parquet(f"{out_dir}/distinct_lines")
-    cleaning.unify_spellings(lines, cleaning.spelling_corrections(lines)).write.parquet(f"{out_dir}/lines")
+    # The price follows from other columns, so it is neither shuffled nor stored with the distinct lines.
+    sent = _lines_with_id(spark, tables_dir).drop(PRICE)
+    cleaning.distinct_lines(sent).write.option("compression", "zstd").parquet(f"{out_dir}/distinct_lines")
+    lines = pos.load_pos_parquet(spark, f"{out_dir}/distinct_lines", keep=("line_id",))
+    cleaning.spelling_corrections(lines).write.parquet(f"{out_dir}/spelling_corrections")
+    corrections = spark.read.parquet(f"{out_dir}/spelling_corrections")
+    cleaning.unify_spellings(lines, corrections).write.option("compression", "zstd").parquet(f"{out_dir}/lines")
     return spark.read.parquet(f"{out_dir}/lines")
 
 
