@@ -6,6 +6,7 @@ import os
 
 from tillscope.plans import jobs
 from tillscope.plans.catalog import FOCAL_PATTERN
+from tillscope.sources import results
 from tillscope.sources.pos import read_lines
 from tillscope.sources.results import CSV_READ_OPTIONS, read_result, write_table
 
@@ -55,3 +56,14 @@ def test_reload_matches_written_rows(spark, data_root):
     assert set(got) == set(jobs.KPI_TABLES)
     assert all(same for _, same in got.values()), got
     assert got["price_index_rollup"][0] == 1
+
+
+def test_tables_are_compared_as_multisets_in_one_pass(spark):
+    def table(*rows):
+        return spark.createDataFrame(list(rows), "name string, value double")
+
+    one = table(("a", 1.5), ("a", 1.5), (None, None))
+    assert results.same_rows(one, table((None, None), ("a", 1.5), ("a", 1.5)))
+    assert not results.same_rows(one, table((None, None), ("a", 1.5)))
+    assert not results.same_rows(table(("a", 1.5), (None, None)), one)
+    assert not results.same_rows(one, table((None, None), ("a", 1.5), ("a", 1.6)))

@@ -160,6 +160,11 @@ def _rates_from_masked_counts(counts: DataFrame, by_column: str, by: str) -> Dat
         .groupBy(F.col(by_column).alias(by))
         .agg(F.sum("n").alias("rows"), *[F.sum(f).alias(f) for f in FLAG_COLUMNS])
     )
+    return _rates(sums, by)
+
+
+def _rates(sums: DataFrame, by: str) -> DataFrame:
+    """Rates from the number of lines and of flagged lines per group."""
     return sums.select(
         by,
         F.col("rows").cast("bigint").alias("rows"),
@@ -182,15 +187,20 @@ def issue_rates(lines: DataFrame, by: str, extreme_price_factor: float = 10.0) -
 
     Flags are computed over all lines, including those whose ``by`` value is
     missing, because duplicates are found across groups. Lines are reduced
-    to one row per (duplicate key, group) with map-side partial aggregation
-    first, so a key held by a third of all lines collapses before the shuffle.
+    to one row per duplicate key with map-side partial aggregation first, so
+    a key held by a third of all lines collapses before the shuffle.
     """
-    group_cols, by_column = _masked_grouping(by)
-    flagged = with_duplicate_key(with_value_flags(lines, extreme_price_factor))
-    counts = flagged.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(f)).alias(f) for f in _VALUE_FLAGS]
-    )
-    return _rates_from_masked_counts(counts, by_column, by)
+    flagged = with_value_flags(lines, extreme_price_factor)
+    totals = [F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(f)).alias(f) for f in _VALUE_FLAGS]]
+    if by == STORE:
+        counts = with_duplicate_key(flagged).groupBy(*_KEY_COLUMNS).agg(*totals)
+        return _rates_from_masked_counts(counts, "_k_store", by)
+    # A line is no duplicate when it is the only one of its key; then the key's least group is its own.
+    per_key = with_duplicate_key(lines).groupBy(*_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n"), F.min(by).alias(by))
+    single = per_key.where((F.col("n") == 1) & F.col(by).isNotNull()).groupBy(by).agg(F.count(F.lit(1)).alias("_single"))
+    sums = flagged.where(F.col(by).isNotNull()).groupBy(by).agg(*totals).withColumnRenamed("n", "rows")
+    joined = sums.join(single, by, "left")
+    return _rates(joined.withColumn("dup_key", F.col("rows") - F.coalesce("_single", F.lit(0))), by)
 
 
 def duplicate_key_counts(

@@ -37,7 +37,7 @@ from tillscope.plans.workspace import fresh_output_dir, job_output_dir
 from tillscope.schema import PRICE
 from tillscope.sources import delivered, exports, pos
 from tillscope.sources.pos import read_lines, table_path
-from tillscope.sources.results import read_result, table_dir
+from tillscope.sources.results import read_result, same_rows, table_dir
 
 FOCAL_PATTERN = "corvane"
 DISCOUNT_THRESHOLD = 0.10
@@ -550,8 +550,7 @@ def reload_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each table is written as CSV and, from the same persisted rows, as
     Parquet, which stores doubles bit for bit. ``same_rows`` compares the CSV
-    reload with the Parquet copy as multisets, both ways, using distributed
-    set differences.
+    reload with the Parquet copy as multisets (see ``results.same_rows``).
     """
     out_dir = fresh_output_dir(spark, "reload_check")
     written = jobs.run_all_kpis(
@@ -573,8 +572,7 @@ def reload_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
             results.append((name, count, None))
             continue
         exact = spark.read.parquet(table_dir(out_dir, name, "parquet")).select(*reloaded.columns)
-        same = reloaded.exceptAll(exact).isEmpty() and exact.exceptAll(reloaded).isEmpty()
-        results.append((name, count, same))
+        results.append((name, count, same_rows(reloaded, exact)))
     return spark.createDataFrame(results, "table_name string, row_count bigint, same_rows boolean")
 
 

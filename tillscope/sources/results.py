@@ -83,3 +83,12 @@ def read_result(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
             raise
         return spark.createDataFrame([], schema)
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Both tables, which have the same columns, hold the same rows equally often.
+
+    Both are shuffled once: rows of one count up and rows of the other down.
+    """
+    counted = one.select("*", F.lit(1).alias("_copies")).unionAll(other.select("*", F.lit(-1).alias("_copies")))
+    return counted.groupBy(*one.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0").isEmpty()
