@@ -10,6 +10,7 @@ from compare import compare_frames
 from tillscope.operators import health, promotions
 from tillscope.sources import exports
 from tillscope.sources.pos import normalise_lines
+from tillscope.streaming import changelog
 from tillscope.streaming import exports as stream_exports
 from tillscope.streaming import lines as stream
 
@@ -181,3 +182,14 @@ def test_export_stream_loads_each_file_once(spark, scratch):
     )
     assert_same(stream_exports.loaded_lines(spark, out), exports.load_exports(file_df, row_df))
     assert [r.file_id for r in stream_exports.loaded_rejected_files(spark, out).collect()] == [2]
+
+
+def test_current_counts_are_found_without_sorting(spark, scratch):
+    schema = "store string, item string, n bigint"
+    for batch, rows in enumerate([[("S1", "a", 1), ("S1", None, 2)], [("S1", "a", 3), ("S2", "a", 1)]]):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "changes", f"batch_id={batch}"))
+    counts = changelog.current_counts(spark, scratch, schema, ["store", "item"], together=["store"])
+    per_store = counts.groupBy("store").sum("n")
+    plan = per_store._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and plan.count("Exchange") == 1
+    assert {tuple(r) for r in counts.collect()} == {("S1", "a", 3), ("S1", None, 2), ("S2", "a", 1)}
