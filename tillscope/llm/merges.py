@@ -138,7 +138,11 @@ class MergeReplay:
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece of text, as little-endian 32-bit integers."""
-        split = [self._words.findall(piece) for piece in pieces]
+        # Most pieces are one plain word, which needs no pattern to be told.
+        split = [
+            [piece] if piece.isascii() and piece.removeprefix(" ").isalpha() else self._words.findall(piece)
+            for piece in pieces
+        ]
         used = set(chain.from_iterable(split))
         known = self._known
         new = list(used - known.keys())
@@ -200,6 +204,18 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, column: str = "ids
     return docs.mapInArrow(add, StructType([*kept, StructField(column, ArrayType(IntegerType()))]))
 
 
+def _joined(tokens: pa.Array, ids: pa.Array, ends: np.ndarray) -> pa.Array:
+    """The tokens of ``ids`` one after another, cut into texts where ``ends`` says.
+
+    Arrow lays the tokens out without gaps, so a text is a stretch of their bytes.
+    """
+    found = tokens.take(ids)
+    if found.null_count:
+        raise KeyError("an id has no token in this vocabulary")
+    starts = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1) if len(found) else np.zeros(1, np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(starts[ends]), found.buffers()[2]])
+
+
 def decode(encoded: DataFrame, tokenizer_dir: str | None = None, column: str = "ids") -> DataFrame:
     """``encoded`` with the bytes its ids stand for in a new column ``decoded``."""
     ranks = _ranks_of(encoded.sparkSession, tokenizer_dir)
@@ -207,12 +223,13 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None, column: str = "
     at = encoded.columns.index(column)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.value.items()}
+        by_rank = {rank: token for token, rank in ranks.value.items()}
+        tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         for batch in chain.from_iterable(_runs(b, pc.list_value_length(b.column(at))) for b in batches):
             ids = batch.column(at)
             ends = ids.offsets.to_numpy()
-            values = ids.values.to_numpy(zero_copy_only=False)
-            texts = [b"".join(map(tokens.__getitem__, values[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, name])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, _joined(tokens, ids.values[ends[0] : ends[-1]], ends - ends[0])], [*batch.schema.names, name]
+            )
 
     return encoded.mapInArrow(add, StructType([*encoded.schema.fields, StructField(name, BinaryType())]))
